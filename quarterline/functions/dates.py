@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def parse_compact_date(c: Column | str, formats: tuple[str, ...] = ("yyyyMMdd",)) -> Column:
     """Parse date text; text that is not a valid date in any format is null."""
     col = F.col(c) if isinstance(c, str) else c
-    parsed = [F.try_to_date(col, F.lit(fmt)) for fmt in formats]
+    parsed = [F.try_to_date(col, fmt) for fmt in formats]
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterline.plans import filings as FL
 from quarterline.plans import prices as P
 from quarterline.sources import InputTables
 
@@ -65,3 +66,41 @@ def ticker_quarter_coverage(spark: SparkSession, root: str) -> DataFrame:
 def late_quote_report(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return P.late_quote_report(P.clean_prices(t.prices), t.quotes)
+
+
+# --------------------------------------------------------------- filings
+
+def clean_submissions(spark: SparkSession, root: str) -> DataFrame:
+    return FL.clean_submissions(_tables(spark, root).filings)
+
+
+def clean_facts(spark: SparkSession, root: str) -> DataFrame:
+    return FL.clean_facts(_tables(spark, root).facts)
+
+
+def build_filings(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return FL.build_filings(t.filings, t.facts)
+
+
+def dropped_submissions(spark: SparkSession, root: str) -> DataFrame:
+    return FL.dropped_submissions(_tables(spark, root).filings)
+
+
+def duplicate_fact_cells(spark: SparkSession, root: str) -> DataFrame:
+    return FL.duplicate_fact_cells(_tables(spark, root).facts)
+
+
+def filing_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return FL.filing_funnel(t.filings, t.facts)
+
+
+def tag_availability(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return FL.tag_availability(t.filings, t.facts)
+
+
+def ratio_availability(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return FL.ratio_availability(t.filings, t.facts)
