@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterline.plans import filings as FL
 from quarterline.plans import prices as P
+from quarterline.plans import risk as R
 from quarterline.sources import InputTables
 
 
@@ -104,3 +105,23 @@ def tag_availability(spark: SparkSession, root: str) -> DataFrame:
 def ratio_availability(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return FL.ratio_availability(t.filings, t.facts)
+
+
+# ------------------------------------------------------------------ risk
+
+def betas(t: InputTables) -> DataFrame:
+    return R.beta_table(refreshed_prices(t), t.market)
+
+
+def beta_table(spark: SparkSession, root: str) -> DataFrame:
+    return betas(_tables(spark, root))
+
+
+def return_covariance(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return R.return_covariance(refreshed_prices(t), t.market)
+
+
+def beta_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return R.beta_by_sector(betas(t), P.clean_securities(t.securities))
