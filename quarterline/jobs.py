@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterline.plans import filings as FL
 from quarterline.plans import prices as P
 from quarterline.plans import risk as R
+from quarterline.plans import dataset as D
+from quarterline.plans import explore as X
 from quarterline.sources import InputTables
 
 
@@ -125,3 +127,123 @@ def return_covariance(spark: SparkSession, root: str) -> DataFrame:
 def beta_by_sector(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return R.beta_by_sector(betas(t), P.clean_securities(t.securities))
+
+
+# ------------------------------------------------------------- dataset
+
+def panel(t: InputTables) -> DataFrame:
+    """The 16-column panel over refreshed prices (lazy, nothing written)."""
+    prices = refreshed_prices(t)
+    securities = P.clean_securities(t.securities)
+    return D.build_dataset(FL.build_filings(t.filings, t.facts),
+                           P.quarter_end_prices(prices, securities),
+                           R.beta_table(prices, t.market))
+
+
+def history_panel(t: InputTables) -> DataFrame:
+    """The panel over the stored price history alone (no quote feed)."""
+    prices = P.clean_prices(t.prices)
+    securities = P.clean_securities(t.securities)
+    return D.build_dataset(FL.build_filings(t.filings, t.facts),
+                           P.quarter_end_prices(prices, securities),
+                           R.beta_table(prices, t.market))
+
+
+def features(t: InputTables) -> DataFrame:
+    return D.build_features(panel(t))
+
+
+def build_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Run every stage in order, store each, and return the stored panel."""
+    from quarterline.plans.staged import build_dataset_stages
+    from quarterline.session import shared_dir
+    from quarterline.sources import TableStore
+    store = TableStore(spark, f"{shared_dir(spark)}/quarterline/build_dataset")
+    return build_dataset_stages(_tables(spark, root), store)
+
+
+def build_dataset_from_history(spark: SparkSession, root: str) -> DataFrame:
+    return history_panel(_tables(spark, root))
+
+
+def build_features(spark: SparkSession, root: str) -> DataFrame:
+    return features(_tables(spark, root))
+
+
+def unmatched_filings(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    prices = refreshed_prices(t)
+    securities = P.clean_securities(t.securities)
+    return D.unmatched_filings(FL.build_filings(t.filings, t.facts), securities,
+                               P.quarter_end_prices(prices, securities),
+                               R.beta_table(prices, t.market))
+
+
+def sector_quarter_returns(spark: SparkSession, root: str) -> DataFrame:
+    return D.sector_quarter_returns(panel(_tables(spark, root)))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return D.column_profile(panel(_tables(spark, root)))
+
+
+def describe_panel(spark: SparkSession, root: str) -> DataFrame:
+    return D.describe_panel(panel(_tables(spark, root)))
+
+
+def head_rows(spark: SparkSession, root: str) -> DataFrame:
+    return D.head_rows(panel(_tables(spark, root)))
+
+
+# ------------------------------------------------------------- explore
+
+def select_numeric_features(spark: SparkSession, root: str) -> DataFrame:
+    return X.select_numeric(features(_tables(spark, root)))
+
+
+def describe_features(spark: SparkSession, root: str) -> DataFrame:
+    return X.describe_features(features(_tables(spark, root)))
+
+
+def describe_features_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return X.describe_features_by_class(features(_tables(spark, root)))
+
+
+def approx_describe_features(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_describe_features(features(_tables(spark, root)))
+
+
+def iqr_fences(spark: SparkSession, root: str) -> DataFrame:
+    return X.iqr_fences(features(_tables(spark, root)))
+
+
+def filter_iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return X.filter_iqr_outliers(features(_tables(spark, root)))
+
+
+def approx_iqr_outlier_filter(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_iqr_outlier_filter(features(_tables(spark, root)))
+
+
+def melt_features(spark: SparkSession, root: str) -> DataFrame:
+    return X.melt_features(features(_tables(spark, root)))
+
+
+def class_counts(spark: SparkSession, root: str) -> DataFrame:
+    return X.class_counts(features(_tables(spark, root)))
+
+
+def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return X.box_stats(features(_tables(spark, root)))
+
+
+def class_density(spark: SparkSession, root: str) -> DataFrame:
+    return X.class_density(features(_tables(spark, root)))
+
+
+def pair_bins(spark: SparkSession, root: str) -> DataFrame:
+    return X.pair_bins(features(_tables(spark, root)))
+
+
+def sample_rows(spark: SparkSession, root: str) -> DataFrame:
+    return X.sample_rows(features(_tables(spark, root)))
