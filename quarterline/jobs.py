@@ -16,6 +16,7 @@ from quarterline.plans import prices as P
 from quarterline.plans import risk as R
 from quarterline.plans import dataset as D
 from quarterline.plans import explore as X
+from quarterline.plans import models as M
 from quarterline.sources import InputTables
 
 
@@ -247,3 +248,63 @@ def pair_bins(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, root: str) -> DataFrame:
     return X.sample_rows(features(_tables(spark, root)))
+
+
+# ---------------------------------------------------------------- models
+
+def persistence_confusion(spark: SparkSession, root: str) -> DataFrame:
+    return M.persistence_confusion(quarter_prices(_tables(spark, root)))
+
+
+def persistence_scores(spark: SparkSession, root: str) -> DataFrame:
+    return M.persistence_scores(quarter_prices(_tables(spark, root)))
+
+
+def model_matrix(spark: SparkSession, root: str) -> "M.ModelMatrix":
+    return M.model_matrix(features(_tables(spark, root)).checkpoint())
+
+
+def prepare_model_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return model_matrix(spark, root).frame.select("adsh", "return_type", "split", "features")
+
+
+def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    return M.fold_counts(M.stratified_folds(model_matrix(spark, root).train()))
+
+
+def majority_baseline_eval(spark: SparkSession, root: str) -> DataFrame:
+    return M.majority_eval(model_matrix(spark, root))
+
+
+def knn_eval(spark: SparkSession, root: str) -> DataFrame:
+    return M.knn_eval(model_matrix(spark, root))
+
+
+def random_forest_eval(spark: SparkSession, root: str) -> DataFrame:
+    return M.random_forest_eval(model_matrix(spark, root))
+
+
+def svm_eval(spark: SparkSession, root: str) -> DataFrame:
+    return M.svm_eval(model_matrix(spark, root))
+
+
+def knn_grid_search(spark: SparkSession, root: str) -> DataFrame:
+    return M.knn_grid_search(model_matrix(spark, root).train())
+
+
+def tuned_knn_report(spark: SparkSession, root: str) -> DataFrame:
+    return M.tuned_knn_report(model_matrix(spark, root))
+
+
+def save_and_score_model(spark: SparkSession, root: str) -> DataFrame:
+    """Tune, store the model under the shared folder, then score every
+    feature row with the model as read back from storage."""
+    from quarterline.session import run_dir
+    mm = model_matrix(spark, root)
+    _, best = M.tuned_predictions(mm)
+    path = M.save_knn_model(spark, mm, best, f"{run_dir(spark, 'knn_model')}/model")
+    return M.score_with_saved_knn(spark, path, features(_tables(spark, root)))
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    return M.compare_models(model_matrix(spark, root))
