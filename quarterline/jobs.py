@@ -155,11 +155,12 @@ def features(t: InputTables) -> DataFrame:
 
 
 def build_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Run every stage in order, store each, and return the stored panel."""
+    """Run every stage in order, store each in a fresh folder of this run
+    under the shared folder, and return the stored panel."""
     from quarterline.plans.staged import build_dataset_stages
-    from quarterline.session import shared_dir
+    from quarterline.session import run_dir
     from quarterline.sources import TableStore
-    store = TableStore(spark, f"{shared_dir(spark)}/quarterline/build_dataset")
+    store = TableStore(spark, run_dir(spark, "build_dataset"))
     return build_dataset_stages(_tables(spark, root), store)
 
 

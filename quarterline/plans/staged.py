@@ -22,8 +22,7 @@ def build_dataset_stages(tables, store: TableStore, tags=None) -> DataFrame:
     betas, then the panel; returns the stored panel."""
     store.write("merged_filings", FL.build_filings(tables.filings, tables.facts, tags))
     store.write("securities", P.clean_securities(tables.securities))
-    history = store.read("prices") if store.exists("prices") else P.clean_prices(tables.prices)
-    store.write("prices", P.refresh_prices(history, tables.quotes))
+    store.write("prices", P.refresh_prices(P.clean_prices(tables.prices), tables.quotes))
     prices = store.read("prices")
     securities = store.read("securities")
     store.write("quarter_prices", P.quarter_end_prices(prices, securities))
