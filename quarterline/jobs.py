@@ -309,3 +309,33 @@ def save_and_score_model(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return M.compare_models(model_matrix(spark, root))
+
+
+# ------------------------------------------------------------- streaming
+
+def _price_stream(spark: SparkSession, root: str, job: str, derive: tuple[str, ...]):
+    from quarterline.session import run_dir
+    from quarterline.sources.tables import table_path
+    from quarterline.streaming import PriceStream
+    t = _tables(spark, root)
+    stream = PriceStream(spark, run_dir(spark, job), derive=derive)
+    stream.start(P.clean_prices(t.prices), securities=P.clean_securities(t.securities),
+                 market=t.market)
+    stream.run(table_path(root, "quotes"))
+    return stream
+
+
+def stream_price_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The price table after the quote feed has been streamed into it."""
+    return _price_stream(spark, root, "stream_price_refresh", ()).table("prices")
+
+
+def stream_quarter_end_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Quarter-end prices maintained batch by batch while quotes stream in."""
+    stream = _price_stream(spark, root, "stream_quarter_end_prices", ("quarter_end_prices",))
+    return stream.table("quarter_end_prices")
+
+
+def stream_beta_table(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly betas maintained batch by batch while quotes stream in."""
+    return _price_stream(spark, root, "stream_beta_table", ("beta_table",)).table("beta_table")

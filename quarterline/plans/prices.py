@@ -59,8 +59,14 @@ def pull_new_quotes(history: DataFrame, quotes: DataFrame,
     """Quotes of tickers known to ``history``, dated from its newest date to
     ``as_of`` (both inclusive), rounded to cents with ties to even."""
     high_water = latest_date(history).scalar()
-    known = history.select("ticker").distinct()
-    new = (quotes.where((F.col("date") >= high_water) & (F.col("date") <= F.lit(as_of)))
+    return select_new_quotes(quotes, high_water, history.select("ticker").distinct(), as_of)
+
+
+def select_new_quotes(quotes: DataFrame, high_water: dt.date, known: DataFrame,
+                      as_of: dt.date = REFRESH_AS_OF) -> DataFrame:
+    """Quotes of ``known`` tickers dated ``high_water`` through ``as_of``,
+    rounded to cents with ties to even, in the price-history columns."""
+    new = (quotes.where((F.col("date") >= F.lit(high_water)) & (F.col("date") <= F.lit(as_of)))
            .join(known, "ticker", "left_semi"))
     return new.select(
         "date",

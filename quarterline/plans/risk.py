@@ -81,10 +81,11 @@ def ticker_quarter_moments(prices: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def return_covariance(prices: DataFrame, market: DataFrame,
-                      start: dt.date = BETA_START) -> DataFrame:
+                      start: dt.date = BETA_START,
+                      tickers: DataFrame | None = None) -> DataFrame:
     """Per ticker and quarter: paired days, covariance with the index and
-    both sample variances; one row for every ticker with a close and every
-    calendar quarter."""
+    both sample variances; one row for every ticker with a close (in
+    ``tickers`` if given, else in ``prices``) and every calendar quarter."""
     calendar = trading_calendar(prices, market, start)
     moments = ticker_quarter_moments(prices, calendar)
     suffix = F.broadcast(calendar.select(
@@ -97,8 +98,8 @@ def return_covariance(prices: DataFrame, market: DataFrame,
                          cov.alias("cov_market"), var_t.alias("var_ticker"))
     quarters = calendar.select("period").distinct()
     quarter_list = quarters.agg(F.sort_array(F.collect_list("period"))).scalar()
-    tickers = daily_closes(prices).select("ticker").distinct()
-    grid = tickers.select("ticker", F.explode(quarter_list).alias("period"))
+    listed = daily_closes(prices if tickers is None else tickers).select("ticker").distinct()
+    grid = listed.select("ticker", F.explode(quarter_list).alias("period"))
     variances = F.broadcast(market_variance(calendar))
     out = grid.join(stats, ["ticker", "period"], "left").join(variances, "period", "left")
     return out.select("period", "ticker",
@@ -107,9 +108,9 @@ def return_covariance(prices: DataFrame, market: DataFrame,
 
 
 def beta_table(prices: DataFrame, market: DataFrame,
-               start: dt.date = BETA_START) -> DataFrame:
+               start: dt.date = BETA_START, tickers: DataFrame | None = None) -> DataFrame:
     """(period, ticker, beta, next_period) for every ticker and quarter."""
-    cov = return_covariance(prices, market, start)
+    cov = return_covariance(prices, market, start, tickers)
     return cov.select("period", "ticker",
                       ieee_div(F.col("cov_market"), F.col("var_market")).alias("beta"),
                       next_quarter_end("period").alias("next_period"))
