@@ -254,8 +254,10 @@ def svm_predict(train: DataFrame, test: DataFrame, width: int, n_train: int,
     tr = _label_index(_vectors(fourier_features(train, width, gamma, seed=seed), "rff"))
     te = _vectors(fourier_features(test, width, gamma, seed=seed), "rff")
     svc = LinearSVC(featuresCol="vec", labelCol="label", regParam=1.0 / (c * max(1, n_train)),
-                    maxIter=200, standardization=False, fitIntercept=True)
-    model = OneVsRest(classifier=svc, featuresCol="vec", labelCol="label").fit(tr)
+                    maxIter=100, standardization=False, fitIntercept=True)
+    # The per-class fits are independent, so they run side by side.
+    model = OneVsRest(classifier=svc, featuresCol="vec", labelCol="label",
+                      parallelism=len(RETURN_CLASSES)).fit(tr.cache())
     return model.transform(te).withColumn("predicted_label", _index_to_label("prediction")) \
         .drop("vec", "rff", "rawPrediction", "prediction")
 
