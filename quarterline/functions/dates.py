@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,10 @@ def quarter_label(d: Column | str) -> Column:
     """Quarter label such as ``2009Q2``."""
     col = F.col(d) if isinstance(d, str) else d
     return F.date_format(col, "yyyy'Q'Q")
+
+
+def shift_quarter(q: dt.date, n: int) -> dt.date:
+    """The quarter end ``n`` quarters after the quarter end ``q`` (driver side)."""
+    months = q.year * 12 + (q.month - 1) + 3 * n
+    y, m = divmod(months + 1, 12)
+    return dt.date(y, m + 1, 1) - dt.timedelta(days=1)

@@ -175,8 +175,14 @@ def clean_facts(facts: DataFrame, tags=None) -> DataFrame:
 def build_filings(filings: DataFrame, facts: DataFrame, tags=None) -> DataFrame:
     """Cleaned submissions joined to their wide fact rows on ``adsh``."""
     mapping = _tag_map(tags)
-    wide = clean_facts(facts, mapping).drop("archive")
-    return clean_submissions(filings).join(wide, "adsh").select(
+    return join_filings(clean_submissions(filings), clean_facts(facts, mapping), mapping)
+
+
+def join_filings(submissions: DataFrame, wide_facts: DataFrame, tags=None) -> DataFrame:
+    """Cleaned submissions joined to wide fact rows on ``adsh`` alone, so one
+    filing whose facts came in two archives gives a row for each."""
+    mapping = _tag_map(tags)
+    return submissions.join(wide_facts.drop("archive"), "adsh").select(
         *SUBMISSION_COLUMNS, *mapping.values())
 
 

@@ -1,15 +1,28 @@
-"""The panel build as a sequence of stored stages.
+"""The panel build as a sequence of stored stages, and its incremental refresh.
 
 Each stage is written to a versioned store before the next one reads it
 back, so every stage boundary cuts the lineage: a lost executor recomputes
 at most one stage, and a rerun after a stop starts again from whole, committed
 tables.  The panel is stored as Parquet and exported as headed CSV.
+
+The refresh takes archives and quotes that arrived after a build.  New
+archives are cleaned on their own rows (their modes are their own) and
+replace any earlier delivery of the same archive.  New quotes are taken from
+the high-water date of the original history, so refreshing in steps gives
+the same prices as refreshing once.  A quarter is touched when a new filing
+reports it, or when new price rows fall in it or in the quarter after it;
+quarter-end prices, betas and panel rows are rebuilt for touched quarters only
+and every other row is kept as stored.  Each updated table is a new version
+that readers see only once complete, so a stop leaves the stored panel as it
+was or fully updated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quarterline.functions import quarter_end, shift_quarter
 from quarterline.plans import dataset as D
 from quarterline.plans import filings as FL
 from quarterline.plans import prices as P
@@ -20,9 +33,14 @@ from quarterline.sources.store import TableStore
 def build_dataset_stages(tables, store: TableStore, tags=None) -> DataFrame:
     """Merged filings, securities, refreshed prices, quarter-end prices and
     betas, then the panel; returns the stored panel."""
-    store.write("merged_filings", FL.build_filings(tables.filings, tables.facts, tags))
+    store.write("submissions", FL.clean_submissions(tables.filings))
+    store.write("wide_facts", FL.clean_facts(tables.facts, tags))
+    store.write("merged_filings", FL.join_filings(store.read("submissions"),
+                                                  store.read("wide_facts"), tags))
     store.write("securities", P.clean_securities(tables.securities))
-    store.write("prices", P.refresh_prices(P.clean_prices(tables.prices), tables.quotes))
+    history = P.clean_prices(tables.prices)
+    store.write("high_water", P.latest_date(history))
+    store.write("prices", P.refresh_prices(history, tables.quotes))
     prices = store.read("prices")
     securities = store.read("securities")
     store.write("quarter_prices", P.quarter_end_prices(prices, securities))
@@ -33,3 +51,81 @@ def build_dataset_stages(tables, store: TableStore, tags=None) -> DataFrame:
     result = store.read("panel")
     store.write("panel_csv", result, fmt="csv", header=True, escape='"')
     return result
+
+
+def refresh_dataset_stages(store: TableStore, filings: DataFrame, facts: DataFrame,
+                           quotes: DataFrame, market: DataFrame, tags=None) -> DataFrame:
+    """Bring a stored build up to date with new archives and quotes; returns
+    the stored panel."""
+    store.write("new_submissions", FL.clean_submissions(filings))
+    store.write("new_wide_facts", FL.clean_facts(facts, tags))
+    new_subs, new_wide = store.read("new_submissions"), store.read("new_wide_facts")
+    arrived = [r[0] for r in filings.select("archive").union(facts.select("archive"))
+               .distinct().collect()]
+    old_subs, old_wide = store.read("submissions"), store.read("wide_facts")
+    is_new = F.col("archive").isin(*arrived)
+    subs = old_subs.where(~is_new).unionByName(new_subs)
+    wide = old_wide.where(~is_new).unionByName(new_wide)
+    # Filings whose merged rows may change, and the quarters they report.
+    changed = (new_subs.select("adsh").union(new_wide.select("adsh"))
+               .union(old_subs.where(is_new).select("adsh"))
+               .union(old_wide.where(is_new).select("adsh")).distinct())
+    filed_quarters = {r[0] for r in old_subs.unionByName(new_subs)
+                      .join(changed, "adsh", "left_semi").select("period").distinct().collect()
+                      if r[0] is not None}
+
+    high_water = store.read("high_water").collect()[0][0]
+    prices = store.read("prices")
+    known = prices.select("ticker").distinct()
+    fresh = P.select_new_quotes(quotes, high_water, known).distinct()
+    recent = prices.where(F.col("date") >= F.lit(high_water))
+    new_rows = fresh.join(recent, [fresh[c].eqNullSafe(recent[c]) for c in P.PRICE_COLUMNS],
+                          "left_anti")
+    store.write("new_prices", new_rows)
+    new_rows = store.read("new_prices")
+    price_quarters = {r[0] for r in new_rows.select(quarter_end("date")).distinct().collect()}
+
+    closed = prices.where(F.col("close").isNotNull()).select("ticker").distinct()
+    first_close = not new_rows.where(F.col("close").isNotNull()).select("ticker") \
+        .join(closed, "ticker", "left_anti").isEmpty()
+
+    store.write("submissions", subs)
+    store.write("wide_facts", wide)
+    store.write("merged_filings", FL.join_filings(store.read("submissions"),
+                                                  store.read("wide_facts"), tags))
+    if price_quarters:
+        store.write("prices", P.sort_prices(prices.unionByName(new_rows)))
+    prices = store.read("prices")
+    securities = store.read("securities")
+
+    touched_prices = sorted(price_quarters | {shift_quarter(q, -1) for q in price_quarters})
+    if touched_prices:
+        window = sorted(set(touched_prices) | {shift_quarter(q, 1) for q in touched_prices})
+        rebuilt = P.quarter_end_prices(prices.where(quarter_end("date").isin(*window)),
+                                       securities).where(F.col("period").isin(*touched_prices))
+        kept = store.read("quarter_prices").where(~F.col("period").isin(*touched_prices))
+        store.write("quarter_prices", kept.unionByName(rebuilt))
+        beta_quarters = sorted(price_quarters)
+        if first_close:
+            # A ticker's first close adds it to every quarter's betas.
+            store.write("betas", R.beta_table(prices, market))
+        else:
+            rebuilt = R.beta_table(prices.where(quarter_end("date").isin(*beta_quarters)),
+                                   market, tickers=prices)
+            kept = store.read("betas").where(~F.col("period").isin(*beta_quarters))
+            store.write("betas", kept.unionByName(rebuilt))
+
+    touched = sorted(filed_quarters | set(touched_prices))
+    if first_close:
+        touched = None
+    if touched is None:
+        store.write("panel", D.build_dataset(store.read("merged_filings"),
+                                             store.read("quarter_prices"), store.read("betas")))
+    elif touched:
+        in_touched = F.col("period").isin(*touched)
+        rebuilt = D.build_dataset(store.read("merged_filings").where(in_touched),
+                                  store.read("quarter_prices").where(in_touched),
+                                  store.read("betas").where(in_touched))
+        kept = store.read("panel").where(~in_touched)
+        store.write("panel", kept.unionByName(rebuilt))
+    return store.read("panel")

@@ -31,7 +31,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.functions import quarter_end
+from quarterline.functions import quarter_end, shift_quarter
 from quarterline.plans import prices as P
 from quarterline.plans import risk as R
 from quarterline.sources.store import TableStore
@@ -41,13 +41,6 @@ QUOTE_SCHEMA = ("ticker string, date date, open double, high double, low double,
 HISTORY_BATCH = -1
 
 
-def shift_quarter(q: dt.date, n: int) -> dt.date:
-    """The quarter end ``n`` quarters after quarter end ``q``."""
-    months = q.year * 12 + (q.month - 1) + 3 * n
-    y, m = divmod(months + 1, 12)
-    return dt.date(y, m + 1, 1) - dt.timedelta(days=1)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
