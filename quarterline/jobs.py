@@ -30,8 +30,17 @@ def refreshed_prices(t: InputTables) -> DataFrame:
     return P.refresh_prices(P.clean_prices(t.prices), t.quotes)
 
 
-def quarter_prices(t: InputTables) -> DataFrame:
-    return P.quarter_end_prices(refreshed_prices(t), P.clean_securities(t.securities))
+def stored_prices(t: InputTables) -> DataFrame:
+    """Refreshed prices, unsorted, written once to the shared folder: the
+    jobs below read them several times, and this way the history is scanned
+    and de-duplicated once per job rather than once per use."""
+    history = P.clean_prices(t.prices)
+    return P.merge_price_history(P.pull_new_quotes(history, t.quotes), history).checkpoint()
+
+
+def quarter_prices(t: InputTables, prices: DataFrame | None = None) -> DataFrame:
+    prices = stored_prices(t) if prices is None else prices
+    return P.quarter_end_prices(prices, P.clean_securities(t.securities))
 
 
 def clean_securities(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +73,7 @@ def price_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticker_quarter_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return P.ticker_quarter_coverage(refreshed_prices(_tables(spark, root)))
+    return P.ticker_quarter_coverage(stored_prices(_tables(spark, root)))
 
 
 def late_quote_report(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +121,9 @@ def ratio_availability(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ risk
 
-def betas(t: InputTables) -> DataFrame:
-    return R.beta_table(refreshed_prices(t), t.market)
+def betas(t: InputTables, prices: DataFrame | None = None) -> DataFrame:
+    prices = stored_prices(t) if prices is None else prices
+    return R.beta_table(prices, t.market)
 
 
 def beta_table(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +132,7 @@ def beta_table(spark: SparkSession, root: str) -> DataFrame:
 
 def return_covariance(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return R.return_covariance(refreshed_prices(t), t.market)
+    return R.return_covariance(stored_prices(t), t.market)
 
 
 def beta_by_sector(spark: SparkSession, root: str) -> DataFrame:
@@ -133,12 +143,10 @@ def beta_by_sector(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- dataset
 
 def panel(t: InputTables) -> DataFrame:
-    """The 16-column panel over refreshed prices (lazy, nothing written)."""
-    prices = refreshed_prices(t)
-    securities = P.clean_securities(t.securities)
-    return D.build_dataset(FL.build_filings(t.filings, t.facts),
-                           P.quarter_end_prices(prices, securities),
-                           R.beta_table(prices, t.market))
+    """The 16-column panel over refreshed prices."""
+    prices = stored_prices(t)
+    return D.build_dataset(FL.build_filings(t.filings, t.facts), quarter_prices(t, prices),
+                           betas(t, prices))
 
 
 def history_panel(t: InputTables) -> DataFrame:
@@ -174,7 +182,7 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_filings(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    prices = refreshed_prices(t)
+    prices = stored_prices(t)
     securities = P.clean_securities(t.securities)
     return D.unmatched_filings(FL.build_filings(t.filings, t.facts), securities,
                                P.quarter_end_prices(prices, securities),
