@@ -168,9 +168,8 @@ def majority_predict(train: DataFrame, test: DataFrame) -> DataFrame:
     """Every test row predicted as the most frequent training class, ties to
     the alphabetically first."""
     top = (train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.desc("n"), F.asc(LABEL)).limit(1)
-           .select(F.col(LABEL).alias("predicted_label")))
-    return test.crossJoin(F.broadcast(top))
+           .orderBy(F.desc("n"), F.asc(LABEL)).first())
+    return test.withColumn("predicted_label", F.lit(top[LABEL] if top else None).cast("string"))
 
 
 def _queries(df: DataFrame, fold: str | None = None) -> DataFrame:
@@ -355,9 +354,10 @@ def tuned_knn_report(mm: ModelMatrix) -> DataFrame:
     preds, _ = tuned_predictions(mm)
     preds = preds.checkpoint()
     cm = metrics.confusion(preds, LABEL, "predicted_label")
-    s = metrics.scores(preds, LABEL, "predicted_label")
-    return cm.crossJoin(F.broadcast(s.select("accuracy", "weighted_precision"))).select(
-        "true_label", "predicted_label", "n", "by_predicted", "accuracy", "weighted_precision")
+    s = metrics.scores(preds, LABEL, "predicted_label").first()
+    return cm.select("true_label", "predicted_label", "n", "by_predicted",
+                     F.lit(s["accuracy"]).cast("double").alias("accuracy"),
+                     F.lit(s["weighted_precision"]).cast("double").alias("weighted_precision"))
 
 
 def compare_models(mm: ModelMatrix) -> DataFrame:
