@@ -97,19 +97,25 @@ def approx_iqr_fences(df: DataFrame, cols: list[str], k: float = 3.0,
                     (q3 + F.lit(k) * (q3 - q1)).alias("upper"))
 
 
-def _wide_bounds(fences: DataFrame, cols: list[str]) -> Column:
-    """One scalar subquery holding every column's fences as struct fields."""
+def _literals(row) -> dict[str, Column]:
+    return {k: F.lit(v).cast("double") for k, v in row.asDict().items()}
+
+
+def _wide_bounds(fences: DataFrame, cols: list[str]) -> dict[str, Column]:
+    """Every column's fences as double literals.  The fence table has one row
+    per column, so fetching it is bounded, and the filter that uses it plans
+    its input once instead of once per reference."""
     fields = []
     for c in cols:
         sel = F.col("variable") == F.lit(c)
         fields += [F.max(F.when(sel, F.col("lower"))).alias(f"{c}__lower"),
                    F.max(F.when(sel, F.col("upper"))).alias(f"{c}__upper")]
-    return fences.agg(F.struct(*fields).alias("b")).scalar()
+    return _literals(fences.agg(*fields).first())
 
 
 def filter_within_fences(df: DataFrame, fences: DataFrame, cols: list[str]) -> DataFrame:
     """Rows inside ``lower <= value <= upper`` on every column; a null value
-    fails.  The fences reach the rows as one scalar subquery."""
+    fails."""
     bounds = _wide_bounds(fences, cols)
     cond = F.lit(True)
     for c in cols:
@@ -145,10 +151,11 @@ def box_stats(df: DataFrame, cols: list[str], whisker: float = 1.5) -> DataFrame
                       "n_low", "n_high")
 
 
-def column_ranges(df: DataFrame, cols: list[str]) -> Column:
-    """One scalar subquery with each column's minimum and maximum."""
-    return df.agg(F.struct(*[F.min(c).alias(f"{c}__lo") for c in cols],
-                           *[F.max(c).alias(f"{c}__hi") for c in cols]).alias("r")).scalar()
+def column_ranges(df: DataFrame, cols: list[str]) -> dict[str, Column]:
+    """Each column's minimum and maximum as double literals (two numbers per
+    column, computed in one aggregation)."""
+    return _literals(df.agg(*[F.min(c).alias(f"{c}__lo") for c in cols],
+                            *[F.max(c).alias(f"{c}__hi") for c in cols]).first())
 
 
 def class_density(df: DataFrame, cols: list[str], label: str, points: int = 100) -> DataFrame:

@@ -100,7 +100,7 @@ class PriceStream:
         if "beta_table" in self.derive and not self.store.exists("beta_table"):
             self.store.write("beta_table", R.beta_table(self.history(), market))
         hist = self.history()
-        self.high_water = P.latest_date(hist).scalar()
+        self.high_water = P.latest_date(hist).first()[0]
         self.known = hist.select("ticker").distinct().checkpoint()
 
     # ------------------------------------------------------------ batches
