@@ -66,13 +66,19 @@ def box_stats(features: DataFrame, filtered: bool = False) -> DataFrame:
     return stats.box_stats(rows, FEATURE_COLUMNS)
 
 
+def _inliers(features: DataFrame) -> DataFrame:
+    """Outlier-filtered rows written once to the checkpoint folder: the
+    summaries below read them for their ranges and again for their counts."""
+    return filter_iqr_outliers(features).checkpoint()
+
+
 def class_density(features: DataFrame) -> DataFrame:
-    return stats.class_density(filter_iqr_outliers(features), FEATURE_COLUMNS, LABEL)
+    return stats.class_density(_inliers(features), FEATURE_COLUMNS, LABEL)
 
 
 def pair_bins(features: DataFrame) -> DataFrame:
-    return stats.pair_bins(filter_iqr_outliers(features), FEATURE_COLUMNS, LABEL)
+    return stats.pair_bins(_inliers(features), FEATURE_COLUMNS, LABEL)
 
 
 def sample_rows(features: DataFrame, n: int = 1000, seed: int = 1205) -> DataFrame:
-    return stats.sample_n(filter_iqr_outliers(features), n, seed)
+    return stats.sample_n(_inliers(features), n, seed)
