@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterline.llm.storage import join_groups
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BITS_PER_ROW = 64
 # At most 2^26 positions, so at most 2^20 filter words of 64 bits are broadcast.
@@ -73,15 +75,16 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
     """
     digests = docs.select(F.col(id_col).alias("id"),
                           text_digest(F.col(text_col)).alias("digest")).checkpoint()
-    bits = filter_bits(digests.count())
+    total = digests.count()
+    bits = filter_bits(total)
     repeated = repeated_positions(digests, "digest", bits).checkpoint()
     flagged = flag_possible_repeats(digests, "digest", repeated, bits, "possible")
     alone = flagged.where("not possible").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
     possible = flagged.where("possible").select("id", "digest")
     groups = possible.groupBy("digest").agg(F.max("id").alias("keep_id"),
-                                            F.count(F.lit(1)).alias("group_size"))
-    rows = alone.unionByName(possible.join(groups, "digest"))
+                                            F.count(F.lit(1)).alias("group_size")).checkpoint()
+    rows = alone.unionByName(join_groups(possible, groups, "digest", "group_size", total))
     return rows.select(F.col("id").alias(id_col), "keep_id", "group_size",
                        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
                        F.col("digest").alias("text_sha256"))

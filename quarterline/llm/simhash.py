@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from quarterline.llm.components import component_roots
 from quarterline.llm.spans import LOWER, NOT_SPACE, text_blocks, word_spans
-from quarterline.llm.storage import stored
+from quarterline.llm.storage import join_groups, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -211,13 +211,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts too.  Null ids are never the smallest.
     """
     marked = stored(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
-    distinct = marked.groupBy("fingerprint").agg(F.min(id_col).alias("least")).checkpoint()
+    distinct = marked.groupBy("fingerprint").agg(
+        F.min(id_col).alias("least"), F.count(F.lit(1)).alias("size")).checkpoint()
     roots = component_roots(near_links(distinct.select("fingerprint"), max_bits))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+        "fingerprint", "least", "size", F.coalesce("root", "fingerprint").alias("root"))
     groups = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root") \
-        .select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
+        .select("fingerprint", "component_id", "size").checkpoint()
+    return join_groups(marked, groups, "fingerprint", "size", marked.count()).select(id_col, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
