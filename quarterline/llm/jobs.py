@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm import decontamination, exact_dedup, packing, quality, simhash
+from quarterline.llm import (decontamination, exact_dedup, interpolated_lm, language, packing, quality,
+                             simhash, token_counts)
 from quarterline.sources.tables import table_path
 
 
@@ -69,3 +70,25 @@ def scored_quality(spark: SparkSession, root: str) -> DataFrame:
     scored = quality.score_quality(docs, quality_model(spark, root, docs))
     return scored.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), "score",
                          (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its number of words and tokens."""
+    return token_counts.count_tokens(_read(spark, root, "documents"), tokenizer_dir())
+
+
+def identified_languages(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its language; the held-out quarter teaches nothing."""
+    docs = _read(spark, root, "documents")
+    held_out = _remainder("doc_id", 4) == 2
+    models = language.fit_languages(docs.where(~held_out), tokenizer_dir())
+    found = language.identify_language(docs, models, tokenizer_dir())
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, how likely a model of the other texts finds it; the
+    held-out seventh teaches nothing."""
+    held_out = _remainder("doc_id", 7) == 2
+    scored = interpolated_lm.score_texts(_read(spark, root, "documents"), ~held_out)
+    return scored.withColumn("held_out", held_out)
