@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm import (decontamination, exact_dedup, interpolated_lm, language, packing, quality,
-                             simhash, token_counts)
+from quarterline.llm import (decontamination, exact_dedup, interpolated_lm, language, packing, page_text,
+                             quality, simhash, token_counts)
 from quarterline.sources.tables import table_path
 
 
@@ -92,3 +92,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = _remainder("doc_id", 7) == 2
     scored = interpolated_lm.score_texts(_read(spark, root, "documents"), ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(_read(spark, root, "pages"), page_text.fit_page_model())
