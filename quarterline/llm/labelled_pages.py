@@ -23,13 +23,13 @@ LABELLED_PAGES = [
 <div id="comments" class="comments"><h3>Comments</h3><div class="comment"><p>{_LONG}</p></div>
 <div class="comment"><p>{_SHORT}</p></div><form><label>Your comment</label><textarea></textarea></form></div></div>
 <div class="footer bottom">{_SHORT}</div></body></html>""",
-    f"""<html><body><nav class="navbar"><a href="/">Home</a></nav><div class="ad advert">{_SHORT}</div>
+    f"""<html><body><header><h1>Daily Post</h1><p>{_SHORT}</p></header><nav class="navbar"><a href="/">Home</a></nav><div class="ad advert">{_SHORT}</div>
 <article data-main><header><h1>High water</h1></header>{_LONG}<p>{_LONG}</p><div class="ad" data-other>{_SHORT}</div>
 <p>{_SHORT}</p><p>{_LONG}</p><aside class="related" data-other><p>{_SHORT}</p><ul>{_LINKS}</ul></aside>
 <table><tr><td>Monday</td><td>2.10 m</td></tr><tr><td>Tuesday</td><td>3.40 m</td></tr></table></article>
 <section class="comments responses"><h2>Reader comments</h2><article class="comment"><p>{_LONG}</p></article>
 <ol><li>{_LONG}</li><li>{_SHORT}</li></ol></section><footer>{_SHORT}</footer></body></html>""",
-    f"""<html><body><div role="banner" class="banner promo">{_SHORT}</div><div class="notice alert warning"><p>{_LONG}</p></div>
+    f"""<html><body><header class="masthead"><h1>Notes</h1><p>{_SHORT}</p></header><div role="banner" class="banner promo">{_SHORT}</div><div class="notice alert warning"><p>{_LONG}</p></div>
 <div class="breadcrumbs"><a href="/">Home</a></div><div class="page"><div class="story text body" data-main>
 <h1>High water</h1><p>{_LONG}</p><p>{_LONG}</p><pre>{_SHORT}</pre><dl><dt>Level</dt><dd>{_SHORT}</dd></dl></div>
 <div class="sidebar widget"><p>{_SHORT}</p></div><div class="newsletter subscribe signup"><form><p>{_SHORT}</p>
