@@ -96,6 +96,18 @@ class BlockNgrams:
         return found
 
 
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Sorted numbers as the bytes of their gaps, all highest bytes first: those
+    are zeros, which the shuffle's compression removes."""
+    gaps = np.diff(values, prepend=np.uint64(0))
+    return gaps.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+
+
 def _requests(blocks: DataFrame, bits: int) -> DataFrame:
     schema = "range int, block long, fold boolean, grams binary, counts binary"
 
@@ -110,7 +122,7 @@ def _requests(blocks: DataFrame, bits: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(used.astype(np.int32)), pa.array(np.full(len(used), row["block"])),
                      pa.array([row["fold"]] * len(used), pa.bool_()),
-                     pa.array([own.grams[p].tobytes() for p in parts], pa.binary()),
+                     pa.array([pack_sorted(own.grams[p]) for p in parts], pa.binary()),
                      pa.array([own.counts[p].tobytes() for p in parts], pa.binary())],
                     names=["range", "block", "fold", "grams", "counts"])
 
@@ -120,7 +132,7 @@ def _requests(blocks: DataFrame, bits: int) -> DataFrame:
 def _answer(requests: pa.Table) -> pa.Table:
     """Add up the counts of one range of n-grams and answer every request:
     over all training texts, and for the fold over the others only."""
-    grams = [np.frombuffer(g, np.uint64) for g in requests["grams"].to_pylist()]
+    grams = [unpack_sorted(g) for g in requests["grams"].to_pylist()]
     counts = np.concatenate([np.frombuffer(c, np.int64) for c in requests["counts"].to_pylist()])
     fold = requests["fold"].to_pylist()
     distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
