@@ -26,6 +26,8 @@ from quarterline.llm.spans import NOT_SPACE, SpanHasher, mix, text_blocks, word_
 from quarterline.llm.storage import stored
 
 START, END = np.uint64(3), np.uint64(5)
+# Larger blocks than usual repeat fewer n-grams between them.
+TEXT_BYTES = 4 << 20
 # One in so many training texts teaches the weights.
 WEIGHT_FOLD = 8
 # Tokens whose requests one task answers.
@@ -56,7 +58,7 @@ def _text_blocks(docs: DataFrame, id_type: T.DataType) -> DataFrame:
             for fold in (False, True):
                 part = batch.filter(pa.array(in_fold == fold))
                 learn = part.column("learn").to_numpy(zero_copy_only=False).astype(bool)
-                for block in text_blocks(part.column("text")):
+                for block in text_blocks(part.column("text"), TEXT_BYTES):
                     starts, ends, rows = word_spans(block, NOT_SPACE)
                     tokens = np.insert(SpanHasher(block.data, lower=True)(starts, ends), rows[1:], END)
                     words, tokens = np.unique(tokens, return_inverse=True)

@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -176,19 +177,15 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE
     columns = [c for c in pieces.columns if c not in ("task", "ordinal")]
     ranked = pieces.join(offsets, ["task", "length"]).select(
         *columns, (F.col("before") + F.col("ordinal")).alias("rank"))
-    schema = T.StructType([*ranked.select(*columns).schema.fields,
-                           T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = slots[:, 0] << 44 | slots[:, 1]
-        for batch in batches:
-            length = batch.column("length").to_numpy(zero_copy_only=False)
-            rank = batch.column("rank").to_numpy(zero_copy_only=False)
-            slot = slots[np.searchsorted(keys, length << 44 | rank, "right") - 1]
-            nth = rank - slot[:, 1]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(slot[:, 2] + nth // slot[:, 4]),
-                 pa.array(slot[:, 3] + nth % slot[:, 4] * length)], names=schema.names)
-
-    return ranked.mapInArrow(place, schema)
+    keys = slots[:, 0] << 44 | slots[:, 1]
+
+    # Only lengths and ranks go to Python; the token ids stay where they are.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        slot = slots[np.searchsorted(keys, length << 44 | rank, "right") - 1]
+        nth = rank - slot[:, 1]
+        return pd.DataFrame({"sequence_id": slot[:, 2] + nth // slot[:, 4],
+                             "offset": slot[:, 3] + nth % slot[:, 4] * length})
+
+    return ranked.withColumn("place", place("length", "rank")).select(*columns, "place.*")

@@ -8,15 +8,15 @@ holds complete rows, and one very long text is a block of its own.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -84,22 +84,30 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (_BASE, _INVERSE):
-        p = np.full(size, base, np.uint64)
-        p[0] = 1
-        out.append(np.multiply.accumulate(p))
+        powers = np.full(size, base, np.uint64)
+        powers[0] = 1
+        out.append(np.multiply.accumulate(powers))
     return out[0], out[1]
 
 
+_shared_powers = functools.lru_cache(maxsize=1)(_power_table)
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse; one table serves all usual blocks
+    of this process, and only an unusually long text gets its own."""
+    usual = BLOCK_BYTES * 5 // 4
+    return _shared_powers(usual) if size <= usual else _power_table(size)
+
+
 class SpanHasher:
     """64-bit hashes of any spans of one byte array, from running sums."""
 
     def __init__(self, data: np.ndarray, lower: bool = False):
-        size = 1 << max(16, int(len(data)).bit_length())
-        powers, self._inverse = _powers(size)
+        powers, self._inverse = _powers(len(data) + 1)
         codes = _BYTE_CODES[LOWER] if lower else _BYTE_CODES
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * powers[:len(data)], out=self._sums[1:])
