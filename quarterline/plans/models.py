@@ -49,7 +49,7 @@ EVAL_COLUMNS = ["model", "n_train", "n_test", "accuracy", "weighted_precision"]
 def _classed_quarters(qprices: DataFrame) -> DataFrame:
     r = log_return("stock_price", "next_period_price")
     return (qprices.select("ticker", "period", "next_period", return_class(r).alias("cls"))
-            .where(F.col("cls").isNotNull()).distinct())
+            .where(F.col("cls").isNotNull()))
 
 
 def persistence_pairs(qprices: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ the tests instead.
 
 from quarterline.plans.prices_sql import CLASSED_QUARTERS_CTE, QUARTER_END_PRICES_CTES
 
-# Distinct classed (ticker, period) rows, each paired with the same ticker's
+# Classed (ticker, period) rows, each paired with the same ticker's
 # row whose next_period is its period: (true class, predicted class).
 PERSISTENCE_PAIRS_CTES = QUARTER_END_PRICES_CTES + "," + CLASSED_QUARTERS_CTE + """,
 classed AS (
-  SELECT DISTINCT ticker, period, next_period, return_type AS cls
+  SELECT ticker, period, next_period, return_type AS cls
   FROM classed_quarters WHERE return_type IS NOT NULL
 ),
 pairs AS (

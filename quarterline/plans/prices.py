@@ -166,7 +166,8 @@ def price_quality_report(prices: DataFrame, securities: DataFrame) -> DataFrame:
     Two partial aggregations (whole rows, then ticker-days) feed the per-ticker
     counts, so a ticker with a third of all rows is pre-combined map-side.
     """
-    whole = prices.select(*PRICE_COLUMNS).groupBy(*PRICE_COLUMNS).agg(
+    # Rows repeat each other only when they agree in every column.
+    whole = prices.groupBy(*prices.columns).agg(
         F.count(F.lit(1)).alias("copies"))
     days = whole.groupBy("ticker", "date").agg(
         F.count(F.lit(1)).alias("versions"),

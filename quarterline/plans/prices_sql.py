@@ -113,7 +113,7 @@ WITH per_ticker AS (
   FROM prices GROUP BY ticker
 ),
 distinct_rows AS (
-  SELECT DISTINCT date, open, high, low, close, volume, ticker FROM prices
+  SELECT DISTINCT date, open, high, low, close, adj_close, volume, ticker FROM prices
 ),
 per_ticker_distinct AS (
   SELECT ticker, count(*) AS distinct_rows FROM distinct_rows GROUP BY ticker

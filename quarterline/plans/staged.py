@@ -30,6 +30,9 @@ from quarterline.plans import risk as R
 from quarterline.sources.store import TableStore
 
 
+PENDING_SCHEMA = "kind string, quarter date"
+
+
 def build_dataset_stages(tables, store: TableStore, tags=None) -> DataFrame:
     """Merged filings, securities, refreshed prices, quarter-end prices and
     betas, then the panel; returns the stored panel."""
@@ -56,20 +59,26 @@ def build_dataset_stages(tables, store: TableStore, tags=None) -> DataFrame:
 def refresh_dataset_stages(store: TableStore, filings: DataFrame, facts: DataFrame,
                            quotes: DataFrame, market: DataFrame, tags=None) -> DataFrame:
     """Bring a stored build up to date with new archives and quotes; returns
-    the stored panel."""
+    the stored panel.
+
+    An archive that comes again replaces its rows only in the table it comes
+    in.  The quarters to rebuild are stored before anything else changes and
+    cleared after the panel is written, so a refresh that was stopped anywhere
+    is completed by the next one.
+    """
     store.write("new_submissions", FL.clean_submissions(filings))
     store.write("new_wide_facts", FL.clean_facts(facts, tags))
     new_subs, new_wide = store.read("new_submissions"), store.read("new_wide_facts")
-    arrived = [r[0] for r in filings.select("archive").union(facts.select("archive"))
-               .distinct().collect()]
+    filed, reported = ([r[0] for r in t.select("archive").distinct().collect()]
+                       for t in (filings, facts))
     old_subs, old_wide = store.read("submissions"), store.read("wide_facts")
-    is_new = F.col("archive").isin(*arrived)
-    subs = old_subs.where(~is_new).unionByName(new_subs)
-    wide = old_wide.where(~is_new).unionByName(new_wide)
+    again_filed, again_reported = F.col("archive").isin(*filed), F.col("archive").isin(*reported)
+    subs = old_subs.where(~again_filed).unionByName(new_subs)
+    wide = old_wide.where(~again_reported).unionByName(new_wide)
     # Filings whose merged rows may change, and the quarters they report.
     changed = (new_subs.select("adsh").union(new_wide.select("adsh"))
-               .union(old_subs.where(is_new).select("adsh"))
-               .union(old_wide.where(is_new).select("adsh")).distinct())
+               .union(old_subs.where(again_filed).select("adsh"))
+               .union(old_wide.where(again_reported).select("adsh")).distinct())
     filed_quarters = {r[0] for r in old_subs.unionByName(new_subs)
                       .join(changed, "adsh", "left_semi").select("period").distinct().collect()
                       if r[0] is not None}
@@ -89,6 +98,14 @@ def refresh_dataset_stages(store: TableStore, filings: DataFrame, facts: DataFra
     first_close = not new_rows.where(F.col("close").isNotNull()).select("ticker") \
         .join(closed, "ticker", "left_anti").isEmpty()
 
+    pending = store.read("pending").collect() if store.exists("pending") else []
+    filed_quarters |= {r["quarter"] for r in pending if r["kind"] == "filed"}
+    price_quarters |= {r["quarter"] for r in pending if r["kind"] == "price"}
+    first_close = first_close or any(r["kind"] == "first close" for r in pending)
+    marks = [("filed", q) for q in filed_quarters] + [("price", q) for q in price_quarters] \
+        + [("first close", None)] * first_close
+    store.write("pending", store.spark.createDataFrame(marks, PENDING_SCHEMA))
+
     store.write("submissions", subs)
     store.write("wide_facts", wide)
     store.write("merged_filings", FL.join_filings(store.read("submissions"),
@@ -128,4 +145,5 @@ def refresh_dataset_stages(store: TableStore, filings: DataFrame, facts: DataFra
                                   store.read("betas").where(in_touched))
         kept = store.read("panel").where(~in_touched)
         store.write("panel", kept.unionByName(rebuilt))
+    store.write("pending", store.spark.createDataFrame([], PENDING_SCHEMA))
     return store.read("panel")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +45,10 @@ class TableStore:
             versions = self.spark.read.schema(
                 "version string, path string, format string").json(
                     self._versions_path(name))
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
         row = versions.orderBy(F.desc("version")).limit(1).collect()
         return row[0].asDict() if row else None
 
