@@ -194,7 +194,7 @@ def learn_weights(blocks: DataFrame, answers: DataFrame, tokens: int, vocabulary
         share = estimates * weights[level]
         share *= (n / share.sum(1))[:, None]
         # One token's worth of each estimate keeps every weight above zero.
-        weights = np.stack([np.bincount(level, s, FREQUENCY_LEVELS) for s in share.T], 1) + 1
+        weights = np.stack([np.bincount(level, s, FREQUENCY_LEVELS) for s in share.T], 1) + 1.0
         weights /= weights.sum(1, keepdims=True)
     return weights
 

@@ -42,6 +42,12 @@ LABELLED_PAGES = [
 <div class="popup modal consent gdpr"><p>{_LONG}</p></div><div class="discussion replies reply"><p>{_LONG}</p>
 <p>{_SHORT}</p></div><footer><div><p>{_LONG}</p></div></footer></body></html>""",
     f"""<html><body data-main><h1>High water</h1><p>{_LONG}</p><p>{_SHORT}</p><p>{_LONG}</p></body></html>""",
+    f"""<html><body><nav><ul>{_LINKS}</ul></nav><article data-main><h1>High water</h1><p>{_LONG}</p>
+<ul><li>Boats</li><li>Bread</li><li>Blankets</li></ul><p>{_SHORT}</p></article><footer>{_SHORT}</footer></body></html>""",
+    f"""<html><body><header><a href="/">Home</a></header><article data-main><h1>Notice</h1><p>{_SHORT}</p></article>
+<aside>{_SHORT}</aside><footer>{_SHORT}</footer></body></html>""",
+    f"""<html><body><article data-main><h2>Lists</h2><ol><li>{_SHORT}</li><li>Rope</li></ol><ul><li>{_SHORT}</li>
+<li>Rope</li></ul><p>{_LONG}</p></article><form><p>{_SHORT}</p></form></body></html>""",
     _LONG,
     _SHORT,
 ]
