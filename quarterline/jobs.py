@@ -17,7 +17,8 @@ from quarterline.plans import risk as R
 from quarterline.plans import dataset as D
 from quarterline.plans import explore as X
 from quarterline.plans import models as M
-from quarterline.sources import InputTables
+from quarterline.session import run_dir, stored
+from quarterline.sources import InputTables, TableStore
 
 
 def _tables(spark: SparkSession, root: str) -> InputTables:
@@ -35,7 +36,7 @@ def stored_prices(t: InputTables) -> DataFrame:
     jobs below read them several times, and this way the history is scanned
     and de-duplicated once per job rather than once per use."""
     history = P.clean_prices(t.prices)
-    return P.merge_price_history(P.pull_new_quotes(history, t.quotes), history).checkpoint()
+    return stored(P.merge_price_history(P.pull_new_quotes(history, t.quotes), history), "prices")
 
 
 def quarter_prices(t: InputTables, prices: DataFrame | None = None) -> DataFrame:
@@ -159,15 +160,14 @@ def history_panel(t: InputTables) -> DataFrame:
 
 
 def features(t: InputTables) -> DataFrame:
-    return D.build_features(panel(t))
+    """The feature table, written once: its readers need it several times."""
+    return stored(D.build_features(panel(t)), "features")
 
 
 def build_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Run every stage in order, store each in a fresh folder of this run
     under the shared folder, and return the stored panel."""
     from quarterline.plans.staged import build_dataset_stages
-    from quarterline.session import run_dir
-    from quarterline.sources import TableStore
     store = TableStore(spark, run_dir(spark, "build_dataset"))
     return build_dataset_stages(_tables(spark, root), store)
 
@@ -177,7 +177,7 @@ def build_dataset_from_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
-    return features(_tables(spark, root))
+    return D.build_features(panel(_tables(spark, root)))
 
 
 def unmatched_filings(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +198,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_panel(spark: SparkSession, root: str) -> DataFrame:
-    return D.describe_panel(panel(_tables(spark, root)))
+    return D.describe_panel(stored(panel(_tables(spark, root)), "panel"))
 
 
 def head_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +270,7 @@ def persistence_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_matrix(spark: SparkSession, root: str) -> "M.ModelMatrix":
-    return M.model_matrix(features(_tables(spark, root)).checkpoint())
+    return M.model_matrix(features(_tables(spark, root)))
 
 
 def prepare_model_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +308,6 @@ def tuned_knn_report(spark: SparkSession, root: str) -> DataFrame:
 def save_and_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Tune, store the model under the shared folder, then score every
     feature row with the model as read back from storage."""
-    from quarterline.session import run_dir
     mm = model_matrix(spark, root)
     _, best = M.tuned_predictions(mm)
     path = M.save_knn_model(spark, mm, best, f"{run_dir(spark, 'knn_model')}/model")
@@ -322,7 +321,6 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- streaming
 
 def _price_stream(spark: SparkSession, root: str, job: str, derive: tuple[str, ...]):
-    from quarterline.session import run_dir
     from quarterline.sources.tables import table_path
     from quarterline.streaming import PriceStream
     t = _tables(spark, root)

@@ -2,9 +2,8 @@
 
 Tables are reshaped to long form (one row per row and variable) and grouped
 by variable, so every statistic is a partial aggregation.  Exact quantiles
-use Spark's ``percentile`` (linear interpolation between closest ranks),
-whose buffer per group holds the group's distinct values; the ``approx_*``
-variants use the bounded-memory ``percentile_approx`` sketch instead.
+interpolate between closest ranks and read their input several times, so pass
+a stored table; the ``approx_*`` variants use a sketch in one pass instead.
 """
 
 from __future__ import annotations
@@ -14,8 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterline.operators.quantiles import quantiles
+
 INF = float("inf")
-QUARTILES = (0.25, 0.5, 0.75)
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
 def melt(df: DataFrame, ids: list[str], cols: list[str],
@@ -47,12 +48,10 @@ def describe(df: DataFrame, cols: list[str], by: list[str] | None = None) -> Dat
     the mean is the infinity (null when both signs occur) and std is null."""
     by = by or []
     long = melt(df, by, cols).where(F.col("value").isNotNull())
-    stats = long.groupBy(*by, "variable").agg(
-        *_moments(F.col("value")),
-        F.percentile("value", F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"))
-    stats = stats.select("*", *[F.col("_q")[i].alias(n)
-                                for i, n in enumerate(("q25", "q50", "q75"))])
-    return _ordered(stats, [*by, "variable"])
+    keys = [*by, "variable"]
+    moments = long.groupBy(F.struct(*keys).alias("_g")).agg(*_moments(F.col("value")))
+    quartiles = quantiles(long, keys, QUARTILES).select(F.struct(*keys).alias("_g"), *QUARTILES)
+    return _ordered(moments.join(quartiles, "_g").select("_g.*", "*"), keys)
 
 
 def approx_accuracy(eps: float) -> int:
@@ -68,21 +67,23 @@ def approx_describe(df: DataFrame, cols: list[str], eps: float = 0.01,
     long = melt(df, by, cols).where(F.col("value").isNotNull())
     stats = long.groupBy(*by, "variable").agg(
         *_moments(F.col("value")),
-        F.percentile_approx("value", list(QUARTILES), approx_accuracy(eps)).alias("_q"))
+        F.percentile_approx("value", list(QUARTILES.values()), approx_accuracy(eps)).alias("_q"))
     stats = stats.select("*", *[F.col("_q")[i].alias(n)
-                                for i, n in enumerate(("q25", "q50", "q75"))])
+                                for i, n in enumerate(QUARTILES)])
     return _ordered(stats, [*by, "variable"])
 
 
+def _fences(quartiles: DataFrame, k: float) -> DataFrame:
+    q1, q3 = F.col("q1"), F.col("q3")
+    return quartiles.select("variable", "q1", "q3", (q3 - q1).alias("iqr"),
+                            (q1 - F.lit(k) * (q3 - q1)).alias("lower"),
+                            (q3 + F.lit(k) * (q3 - q1)).alias("upper"))
+
+
 def iqr_fences(df: DataFrame, cols: list[str], k: float = 3.0) -> DataFrame:
     """Quartiles of each column and the fences q1 - k*iqr, q3 + k*iqr."""
     long = melt(df, [], cols).where(F.col("value").isNotNull())
-    q = long.groupBy("variable").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    return q.select("variable", q1.alias("q1"), q3.alias("q3"), (q3 - q1).alias("iqr"),
-                    (q1 - F.lit(k) * (q3 - q1)).alias("lower"),
-                    (q3 + F.lit(k) * (q3 - q1)).alias("upper"))
+    return _fences(quantiles(long, ["variable"], {"q1": 0.25, "q3": 0.75}), k)
 
 
 def approx_iqr_fences(df: DataFrame, cols: list[str], k: float = 3.0,
@@ -91,10 +92,7 @@ def approx_iqr_fences(df: DataFrame, cols: list[str], k: float = 3.0,
     long = melt(df, [], cols).where(F.col("value").isNotNull())
     q = long.groupBy("variable").agg(
         F.percentile_approx("value", [0.25, 0.75], approx_accuracy(eps)).alias("_q"))
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    return q.select("variable", q1.alias("q1"), q3.alias("q3"), (q3 - q1).alias("iqr"),
-                    (q1 - F.lit(k) * (q3 - q1)).alias("lower"),
-                    (q3 + F.lit(k) * (q3 - q1)).alias("upper"))
+    return _fences(q.select("variable", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")), k)
 
 
 def _literals(row) -> dict[str, Column]:
@@ -133,10 +131,7 @@ def box_stats(df: DataFrame, cols: list[str], whisker: float = 1.5) -> DataFrame
     """Quartiles, whiskers (furthest values within ``whisker`` IQRs of the
     box) and counts of values beyond them, per column."""
     long = melt(df, [], cols).where(F.col("value").isNotNull())
-    q = long.groupBy("variable").agg(
-        F.percentile("value", F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"))
-    q = q.select("variable", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    q = quantiles(long, ["variable"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("_lo", F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1")))
     # One row per column: the quartile table is bounded by the column count.

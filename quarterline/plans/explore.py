@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarterline.operators import stats
 from quarterline.plans.dataset import FEATURE_COLUMNS
+from quarterline.session import stored
 
 LABEL = "return_type"
 
@@ -67,9 +68,9 @@ def box_stats(features: DataFrame, filtered: bool = False) -> DataFrame:
 
 
 def _inliers(features: DataFrame) -> DataFrame:
-    """Outlier-filtered rows written once to the checkpoint folder: the
+    """Outlier-filtered rows written once to the shared folder: the
     summaries below read them for their ranges and again for their counts."""
-    return filter_iqr_outliers(features).checkpoint()
+    return stored(filter_iqr_outliers(features), "inliers")
 
 
 def class_density(features: DataFrame) -> DataFrame:
