@@ -17,6 +17,9 @@ from quarterline.plans import risk as R
 from quarterline.plans import dataset as D
 from quarterline.plans import explore as X
 from quarterline.plans import models as M
+from quarterline.plans.candidates import (
+    CANDIDATE_TAGS, FURTHER_TAGS, candidate_ratios, feature_separation as separation)
+from quarterline.plans.recovery import recover_figures
 from quarterline.session import run_dir, stored
 from quarterline.sources import InputTables, TableStore
 
@@ -120,6 +123,11 @@ def ratio_availability(spark: SparkSession, root: str) -> DataFrame:
     return FL.ratio_availability(t.filings, t.facts)
 
 
+def recover_filing_figures(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return recover_figures(t.filings, t.facts)
+
+
 # ------------------------------------------------------------------ risk
 
 def betas(t: InputTables, prices: DataFrame | None = None) -> DataFrame:
@@ -141,6 +149,10 @@ def beta_by_sector(spark: SparkSession, root: str) -> DataFrame:
     return R.beta_by_sector(betas(t), P.clean_securities(t.securities))
 
 
+def predict_beta(spark: SparkSession, root: str) -> DataFrame:
+    return R.predict_betas(stored(betas(_tables(spark, root)), "betas"))
+
+
 # ------------------------------------------------------------- dataset
 
 def panel(t: InputTables) -> DataFrame:
@@ -164,11 +176,12 @@ def features(t: InputTables) -> DataFrame:
     return stored(D.build_features(panel(t)), "features")
 
 
-def build_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Run every stage in order, store each in a fresh folder of this run
-    under the shared folder, and return the stored panel."""
+def build_dataset(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Run every stage in order, store each and return the stored panel.  The
+    stages replace those in ``store_dir``; by default they go to a fresh folder
+    under the shared one."""
     from quarterline.plans.staged import build_dataset_stages
-    store = TableStore(spark, run_dir(spark, "build_dataset"))
+    store = TableStore(spark, store_dir or run_dir(spark, "build_dataset"))
     return build_dataset_stages(_tables(spark, root), store)
 
 
@@ -205,6 +218,22 @@ def head_rows(spark: SparkSession, root: str) -> DataFrame:
     return D.head_rows(panel(_tables(spark, root)))
 
 
+def _candidate_ratios(t: InputTables, prices: DataFrame) -> DataFrame:
+    filings = FL.build_filings(t.filings, t.facts, CANDIDATE_TAGS)
+    return candidate_ratios(D.build_dataset(filings, quarter_prices(t, prices), betas(t, prices),
+                                            tuple(FURTHER_TAGS.values())))
+
+
+def build_candidate_ratios(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return _candidate_ratios(t, stored_prices(t))
+
+
+def feature_separation(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return separation(features(t), stored(_candidate_ratios(t, stored_prices(t)), "ratios"))
+
+
 # ------------------------------------------------------------- explore
 
 def select_numeric_features(spark: SparkSession, root: str) -> DataFrame:
@@ -269,6 +298,10 @@ def persistence_scores(spark: SparkSession, root: str) -> DataFrame:
     return M.persistence_scores(quarter_prices(_tables(spark, root)))
 
 
+def weighted_confusion(spark: SparkSession, root: str) -> DataFrame:
+    return M.weighted_confusion(quarter_prices(_tables(spark, root)))
+
+
 def model_matrix(spark: SparkSession, root: str) -> "M.ModelMatrix":
     return M.model_matrix(features(_tables(spark, root)))
 
@@ -297,6 +330,18 @@ def svm_eval(spark: SparkSession, root: str) -> DataFrame:
     return M.svm_eval(model_matrix(spark, root))
 
 
+def evaluate_any_classifier(spark: SparkSession, root: str, classifier=None,
+                            name: str = "logistic_regression") -> DataFrame:
+    """Test scores of ``classifier``, any Spark ML classifier; by default a
+    logistic regression."""
+    from pyspark.ml.classification import LogisticRegression
+    return M.classifier_eval(model_matrix(spark, root), classifier or LogisticRegression(), name)
+
+
+def knn_neighbour_table(spark: SparkSession, root: str) -> DataFrame:
+    return M.neighbour_table(model_matrix(spark, root))
+
+
 def knn_grid_search(spark: SparkSession, root: str) -> DataFrame:
     return M.knn_grid_search(model_matrix(spark, root).train())
 

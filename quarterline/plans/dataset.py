@@ -28,14 +28,16 @@ PANEL_SCHEMA = ("adsh string, cik string, name string, ticker string, sector str
                 + ", ".join(f"{c} double" for c in VALUE_COLUMNS))
 
 
-def build_dataset(filings: DataFrame, qprices: DataFrame, betas: DataFrame) -> DataFrame:
+def build_dataset(filings: DataFrame, qprices: DataFrame, betas: DataFrame,
+                  further: tuple[str, ...] = ()) -> DataFrame:
     """Join wide filings to quarter-end prices (name, period) and betas
-    (period, ticker); both inner, every matching combination a row."""
+    (period, ticker); both inner, every matching combination a row.
+    ``further`` names more filing columns to keep."""
     q = qprices.select("name", "period", "ticker", "sector", "stock_price", "next_period",
                        "next_period_price")
     b = betas.select("period", "ticker", "beta")
     joined = filings.join(q, ["name", "period"]).join(b, ["period", "ticker"])
-    return joined.select(*PANEL_COLUMNS)
+    return joined.select(*PANEL_COLUMNS, *further)
 
 
 def impute_balance_sheet(df: DataFrame) -> DataFrame:

@@ -32,11 +32,14 @@ from quarterline.functions import RETURN_CLASSES, is_finite, log_return, return_
 from quarterline.operators import metrics, neighbours
 from quarterline.operators.ranking import seeded_rank
 from quarterline.plans.dataset import FEATURE_COLUMNS
+from quarterline.session import stored
 
 log = logging.getLogger("quarterline.models")
 
 SEED = 1205
 TEST_SHARE = 0.25
+MAX_TREE_DEPTH = 30  # the deepest that Spark ML grows
+TRAIN_PARTITION_ROWS = 100_000
 LABEL = "return_type"
 GRID_K = tuple(range(5, 50))
 GRID_WEIGHTS = ("uniform", "distance")
@@ -48,19 +51,26 @@ EVAL_COLUMNS = ["model", "n_train", "n_test", "accuracy", "weighted_precision"]
 
 def _classed_quarters(qprices: DataFrame) -> DataFrame:
     r = log_return("stock_price", "next_period_price")
-    return (qprices.select("ticker", "period", "next_period", return_class(r).alias("cls"))
+    return (qprices.select("ticker", "period", "next_period", return_class(r).alias("cls"),
+                           F.abs(r).alias("move"))
             .where(F.col("cls").isNotNull()))
 
 
 def persistence_pairs(qprices: DataFrame) -> DataFrame:
     """(true, predicted) class pairs of the forecast 'next quarter's class is
     this quarter's': a row is paired with the same ticker's row that ends
-    where it starts."""
+    where it starts.  ``move`` is the size of the true row's log return."""
     now = _classed_quarters(qprices)
     before = now.select("ticker", F.col("next_period").alias("period"),
                         F.col("cls").alias("predicted_label"))
     return (now.join(before, ["ticker", "period"])
-            .select(F.col("cls").alias("true_label"), "predicted_label"))
+            .select(F.col("cls").alias("true_label"), "predicted_label", "move"))
+
+
+def weighted_confusion(qprices: DataFrame, labels: tuple[str, ...] = RETURN_CLASSES,
+                       sample_weight: str = "move", normalize: str | None = "precision") -> DataFrame:
+    """The persistence forecast's mistakes by the size of the moves missed."""
+    return metrics.weighted_confusion(persistence_pairs(qprices), sample_weight, labels, normalize)
 
 
 def persistence_confusion(qprices: DataFrame) -> DataFrame:
@@ -200,29 +210,43 @@ def _vectors(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn("vec", array_to_vector(col))
 
 
-def _label_index(df: DataFrame) -> DataFrame:
-    classes = F.array(*[F.lit(x) for x in RETURN_CLASSES])
-    return df.withColumn("label", (F.array_position(classes, F.col(LABEL)) - 1).cast("double"))
-
+def fit_and_predict(classifier, train: DataFrame, test: DataFrame,
+                    features: str = "features") -> DataFrame:
+    """``test`` with ``predicted_label`` by any Spark ML classifier.
 
-def _index_to_label(col: str) -> F.Column:
-    classes = F.array(*[F.lit(x) for x in RETURN_CLASSES])
-    return F.element_at(classes, F.col(col).cast("int") + 1)
+    Training rows are dealt by ``row_id`` and sorted, so a seeded classifier
+    sees them in the same order however ``train`` was partitioned.  Only classes
+    with training rows are learned; a lone one is predicted for every row.
+    """
+    sizes = {r[0]: r[1] for r in train.groupBy(LABEL).count().collect()}
+    present = [c for c in RETURN_CLASSES if c in sizes]
+    if len(present) < 2:
+        return majority_predict(train, test)
+    classes = F.array(*[F.lit(c) for c in present])
+    rows = _vectors(train, features).where(F.col(LABEL).isin(*present)).select(
+        "row_id", "vec", (F.array_position(classes, F.col(LABEL)) - 1).cast("double").alias("label"))
+    parts = max(1, math.ceil(sum(sizes.values()) / TRAIN_PARTITION_ROWS))
+    ordered = rows.repartition(parts, "row_id").sortWithinPartitions("row_id")
+    model = classifier.copy({classifier.featuresCol: "vec", classifier.labelCol: "label"}) \
+        .fit(ordered)
+    deepest = max((tree.depth for tree in getattr(model, "trees", [])), default=0)
+    if deepest >= MAX_TREE_DEPTH:
+        log.warning("a tree reached the depth limit of %d; its leaves may be mixed", deepest)
+    return model.transform(_vectors(test, features)).select(
+        *test.columns,
+        F.element_at(classes, F.col("prediction").cast("int") + 1).alias("predicted_label"))
 
 
 def random_forest_predict(train: DataFrame, test: DataFrame, seed: int = SEED,
-                          trees: int = 10) -> DataFrame:
-    """Bootstrap forest of Gini trees grown to Spark's depth limit, √d
-    features tried per split; the highest mean class probability wins."""
+                          trees: int = 10, bins: int = 256) -> DataFrame:
+    """Bootstrap forest of Gini trees grown to Spark's depth limit, √d features
+    tried per split; the highest mean class probability wins.  Splits are chosen
+    among ``bins`` quantiles of a feature; more bins cost memory."""
     from pyspark.ml.classification import RandomForestClassifier
-    rf = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=trees,
-                                maxDepth=30, maxBins=256, minInstancesPerNode=1,
-                                featureSubsetStrategy="sqrt", impurity="gini",
-                                bootstrap=True, subsamplingRate=1.0, seed=seed)
-    model = rf.fit(_label_index(_vectors(train)))
-    scored = model.transform(_vectors(test))
-    return scored.withColumn("predicted_label", _index_to_label("prediction")) \
-        .drop("vec", "rawPrediction", "probability", "prediction")
+    return fit_and_predict(RandomForestClassifier(
+        numTrees=trees, maxDepth=MAX_TREE_DEPTH, maxBins=bins, minInstancesPerNode=1,
+        featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, subsamplingRate=1.0,
+        seed=seed), train, test)
 
 
 def fourier_features(df: DataFrame, width: int, gamma: float, dims: int = 512,
@@ -250,15 +274,13 @@ def svm_predict(train: DataFrame, test: DataFrame, width: int, n_train: int,
     features with one linear SVM per class against the rest."""
     from pyspark.ml.classification import LinearSVC, OneVsRest
     gamma = 1.0 / max(1, width)
-    tr = _label_index(_vectors(fourier_features(train, width, gamma, seed=seed), "rff"))
-    te = _vectors(fourier_features(test, width, gamma, seed=seed), "rff")
-    svc = LinearSVC(featuresCol="vec", labelCol="label", regParam=1.0 / (c * max(1, n_train)),
-                    maxIter=100, standardization=False, fitIntercept=True)
+    svc = LinearSVC(regParam=1.0 / (c * max(1, n_train)), maxIter=100, standardization=False,
+                    featuresCol="vec", labelCol="label", fitIntercept=True)
     # The per-class fits are independent, so they run side by side.
-    model = OneVsRest(classifier=svc, featuresCol="vec", labelCol="label",
-                      parallelism=len(RETURN_CLASSES)).fit(tr.cache())
-    return model.transform(te).withColumn("predicted_label", _index_to_label("prediction")) \
-        .drop("vec", "rff", "rawPrediction", "prediction")
+    return fit_and_predict(
+        OneVsRest(classifier=svc, parallelism=len(RETURN_CLASSES)),
+        stored(fourier_features(train, width, gamma, seed=seed), "kernel_features"),
+        fourier_features(test, width, gamma, seed=seed), "rff").drop("rff")
 
 
 def majority_eval(mm: ModelMatrix) -> DataFrame:
@@ -282,6 +304,22 @@ def svm_eval(mm: ModelMatrix, seed: int = SEED) -> DataFrame:
                     mm.n_train, mm.n_test)
 
 
+def classifier_eval(mm: ModelMatrix, classifier, name: str) -> DataFrame:
+    """Test scores of any Spark ML classifier on the shared split."""
+    return eval_row(name, fit_and_predict(classifier, mm.train(), mm.test()),
+                    mm.n_train, mm.n_test)
+
+
+def neighbour_table(mm: ModelMatrix, k: int = 5, p: int = 2) -> DataFrame:
+    """Each test row's ``k`` nearest training rows, nearest first."""
+    near = neighbours.nearest(_queries(mm.test()), _reference(mm.train()), k, p)
+    tested = mm.test().select(F.col("row_id").alias("q_id"), "adsh", LABEL)
+    return near.join(tested, "q_id").select(
+        "adsh", LABEL, F.col("rank").cast("int").alias("rank"),
+        F.col("r_key").alias("neighbour_adsh"), F.col("r_label").alias("neighbour_return_type"),
+        "distance")
+
+
 # ------------------------------------------------------------ grid search
 
 def knn_grid_search(train: DataFrame, folds: int = 5, ks=GRID_K, weightings=GRID_WEIGHTS,
@@ -345,8 +383,7 @@ def best_candidate(grid: DataFrame) -> dict:
 def tuned_predictions(mm: ModelMatrix, scoring: str = "accuracy") -> tuple[DataFrame, dict]:
     grid = knn_grid_search(mm.train(), scoring=scoring)
     best = best_candidate(grid)
-    log.info("tuned k-NN: n_neighbors=%d weights=%s p=%d", best["k"], best["weights"],
-             best["p"])
+    print(f"tuned k-NN: n_neighbors={best['k']} weights={best['weights']} p={best['p']}")
     return knn_predict(mm.train(), mm.test(), best["k"], best["weights"], best["p"]), best
 
 

@@ -27,7 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterline.functions import ieee_div, next_quarter_end, quarter_end
+from quarterline.functions import ieee_div, next_quarter_end, quarter_end, shift_quarter
 
 BETA_START = dt.date(2008, 10, 1)
 
@@ -125,3 +125,40 @@ def beta_by_sector(betas: DataFrame, securities: DataFrame) -> DataFrame:
         F.avg("beta").alias("mean_beta"),
         F.min("beta").alias("min_beta"),
         F.max("beta").alias("max_beta"))
+
+
+def predict_betas(betas: DataFrame, weight: float = 4.0) -> DataFrame:
+    """A forecast of each ticker's beta for every quarter that follows one with
+    a beta, the quarter after the last included.
+
+    One quarter's beta is noisy, so the forecast is the mean of the ticker's
+    earlier betas, drawn towards the mean of all tickers' earlier betas as if
+    that were ``weight`` more quarters.  Only earlier quarters are used.
+    """
+    # The calendar has four quarters a year.
+    quarters = sorted(r[0] for r in betas.select("period").distinct().collect())
+    calendar = quarters + [shift_quarter(quarters[-1], 1)] if quarters else []
+    known = betas.where(F.col("beta").isNotNull())
+    starts = known.groupBy("ticker").agg(F.min("period").alias("_start"))
+    dates = F.array(*[F.lit(q) for q in calendar]).cast("array<date>")
+    grid = starts.select("ticker", "_start", F.explode(dates).alias("period")).where(
+        F.col("period") >= F.col("_start"))
+    spark = betas.sparkSession
+    so_far = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    per_quarter = known.groupBy("period").agg(F.sum("beta").alias("_sum"), F.count("beta").alias("_n"))
+    overall = (spark.createDataFrame([(q,) for q in calendar], "period date")
+               .join(per_quarter, "period", "left")
+               .select("period", F.try_divide(F.sum("_sum").over(so_far), F.sum("_n").over(so_far))
+                       .alias("_overall")))
+    of_ticker = Window.partitionBy("ticker").orderBy("period")
+    earlier = of_ticker.rowsBetween(Window.unboundedPreceding, -1)
+    rows = (grid.join(known.select("ticker", "period", "beta"), ["ticker", "period"], "left")
+            .join(F.broadcast(overall), "period")
+            .withColumn("previous_beta", F.when(
+                next_quarter_end(F.lag("period").over(of_ticker)) == F.col("period"),
+                F.lag("beta").over(of_ticker)))
+            .withColumn("predicted_beta", (
+                F.sum("beta").over(earlier) + F.lit(weight) * F.col("_overall"))
+                / (F.count("beta").over(earlier) + F.lit(weight))))
+    return rows.where(F.col("period") > F.col("_start")).select(
+        "ticker", "period", "beta", "previous_beta", "predicted_beta")

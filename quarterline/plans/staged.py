@@ -19,7 +19,9 @@ was or fully updated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.functions import quarter_end, shift_quarter
@@ -27,12 +29,42 @@ from quarterline.plans import dataset as D
 from quarterline.plans import filings as FL
 from quarterline.plans import prices as P
 from quarterline.plans import risk as R
+from quarterline.sources.files import scan_zip_members
 from quarterline.sources.store import TableStore
-
+from quarterline.sources.tables import TABLE_COLUMNS
 
 PENDING_SCHEMA = "kind string, quarter date"
 
 
+def scan_filing_archives(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Submission and fact rows of every quarterly archive in ``folder``, read
+    from the members ``sub.tsv`` and ``num.tsv``; codes stay text."""
+    def member(name: str, table: str) -> DataFrame:
+        columns = [c for c in TABLE_COLUMNS[table] if c != "archive"]
+        return scan_zip_members(spark, folder, name, columns)
+
+    facts = member("num.tsv", "facts")
+    return member("sub.tsv", "filings"), facts.withColumn("value", F.col("value").cast("double"))
+
+
+def merge_filing_archives(folder: str, store: TableStore, tags=None) -> DataFrame:
+    """Clean and merge a folder of quarterly archives; the result replaces the
+    stored ``merged_filings`` once it is complete."""
+    filings, facts = scan_filing_archives(store.spark, folder)
+    store.write("merged_filings", FL.build_filings(filings, facts, tags))
+    return store.read("merged_filings")
+
+
+def refresh_stored_prices(store: TableStore, prices: DataFrame, quotes: DataFrame,
+                          as_of: dt.date = P.REFRESH_AS_OF) -> DataFrame:
+    """Add new quotes to the stored price table, or to the cleaned history
+    ``prices`` where none is stored yet.  The refreshed table replaces the
+    stored one once it is complete; running again changes nothing."""
+    history = store.read("prices") if store.exists("prices") else P.clean_prices(prices)
+    store.write("prices", P.refresh_prices(history, quotes, as_of))
+    return P.sort_prices(store.read("prices"))
+
+
 def build_dataset_stages(tables, store: TableStore, tags=None) -> DataFrame:
     """Merged filings, securities, refreshed prices, quarter-end prices and
     betas, then the panel; returns the stored panel."""

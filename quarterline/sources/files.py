@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# First bytes of a zip archive: with and without members.
+ZIP_MARKS = (b"PK\x03\x04", b"PK\x05\x06")
+
 
 def scan_csv(spark: SparkSession, path: str, columns: dict[str, str],
              sep: str = ",", na_values: tuple[str, ...] = ()) -> DataFrame:
@@ -51,7 +54,8 @@ def scan_zip_members(spark: SparkSession, folder: str, member: str,
                      chunk_rows: int = 200_000) -> DataFrame:
     """Rows of one named member of every zip archive in ``folder``.
 
-    Files that are not zip archives are skipped.  Every row is tagged with
+    Files of any length that are not zip archives are skipped; an archive
+    without ``member`` (its exact path) fails the job.  Every row is tagged with
     ``archive``, the archive's file name without ``.zip``.  All values are
     read as text; callers cast them.  Parallelism is one task per archive and
     each task yields bounded chunks, so no archive is held in memory whole.
@@ -70,15 +74,13 @@ def scan_zip_members(spark: SparkSession, folder: str, member: str,
         for batch in batches:
             for path in batch["path"]:
                 with open_path(path) as handle:
-                    if not zipfile.is_zipfile(handle):
+                    if handle.read(4) not in ZIP_MARKS:
                         continue
                     handle.seek(0)
                     with zipfile.ZipFile(handle) as archive:
-                        names = [n for n in archive.namelist()
-                                 if n.rsplit("/", 1)[-1] == member]
-                        if not names:
-                            continue
-                        with archive.open(names[0]) as raw:
+                        if member not in archive.namelist():
+                            raise FileNotFoundError(f"{path} has no member {member}")
+                        with archive.open(member) as raw:
                             reader = pd.read_csv(
                                 io.TextIOWrapper(raw, encoding="utf-8", errors="replace"),
                                 sep=sep, dtype=str, usecols=lambda c: c in columns,

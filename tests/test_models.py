@@ -174,3 +174,32 @@ def test_stored_model_scores_like_the_live_one(spark, sf001, matrix, tmp_path):
     scored = M.score_with_saved_knn(spark, path, jobs.features(jobs._tables(spark, sf001)))
     stored = {r.adsh: r.predicted_label for r in scored.collect()}
     assert all(stored[a] == p for a, p in live.items())
+
+
+def test_neighbour_table_is_ordered_and_complete(matrix):
+    rows = M.neighbour_table(matrix, k=4).collect()
+    assert len(rows) == 4 * matrix.n_test
+    assert {r["rank"] for r in rows} == {1, 2, 3, 4}
+
+
+def _separated(spark):
+    """Two well-separated classes in two features."""
+    rng = np.random.default_rng(11)
+    rows = [(i, f"a{i}", ("negative", "positive")[i % 2], "test" if i % 4 > 1 else "train",
+             [float(x) for x in rng.normal(i % 2, 0.1, 2)]) for i in range(400)]
+    frame = spark.createDataFrame(rows, "row_id long, adsh string, return_type string, split string, features array<double>")
+    return M.ModelMatrix(frame, [], [0.0, 0.0], [1.0, 1.0], 200, 200)
+
+
+def test_models_beat_the_majority_on_separated_classes(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    mm = _separated(spark)
+    majority = M.majority_eval(mm).first().accuracy
+    for found in (M.random_forest_eval(mm), M.svm_eval(mm), M.classifier_eval(mm, DecisionTreeClassifier(), "tree")):
+        assert found.first().accuracy > 0.95 > majority
+
+
+def test_forest_does_not_depend_on_partitions(matrix):
+    def labels(train):
+        return {r.row_id: r.predicted_label for r in M.random_forest_predict(train, matrix.test()).collect()}
+    assert labels(matrix.train()) == labels(matrix.train().repartition(7, "adsh"))

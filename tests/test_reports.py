@@ -19,4 +19,5 @@ def test_two_prices_of_one_quarter_pair_separately(spark):
     rows = [("AB", q1, q2, 10.0, 20.0), ("AB", q1, q2, 11.0, 20.0), ("AB", q2, q3, 20.0, 40.0)]
     quarters = spark.createDataFrame(rows, "ticker string, period date, next_period date, "
                                            "stock_price double, next_period_price double")
-    assert [tuple(r) for r in persistence_pairs(quarters).collect()] == [("high_positive", "high_positive")] * 2
+    pairs = persistence_pairs(quarters).select("true_label", "predicted_label")
+    assert [tuple(r) for r in pairs.collect()] == [("high_positive", "high_positive")] * 2
