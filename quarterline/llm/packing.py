@@ -91,6 +91,8 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_T
                     columns.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
                                                             pa.array(tokens.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        # The worker process lives on and serves other operators.
+        encoder.forget()
 
     return docs.select(id_col, text_col).mapInArrow(cut, schema)
 

@@ -60,6 +60,8 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Bl
         yield Block(first, last, raw[bounds[first]:bounds[last]],
                     bounds[first:last + 1] - bounds[first])
         first = last
+    # Arrow keeps freed batches otherwise, in every worker process.
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(block: Block, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

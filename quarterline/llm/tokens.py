@@ -31,9 +31,10 @@ class WordEncoder:
                      for piece, rank in (line.split() for line in lines if line.strip())}
         self._bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                       special_tokens={})
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the words seen so far; the vocabulary stays."""
         self._known = np.empty(0, np.uint64)
         self._first = np.empty(0, np.int64)
         self._count = np.empty(0, np.int64)
@@ -44,7 +45,7 @@ class WordEncoder:
         count = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter((i for e in encoded for i in e), np.int32, int(count.sum()))
         if len(self._known) + len(hashes) > CACHE_WORDS:
-            self._forget()
+            self.forget()
         first = len(self._ids) + np.cumsum(count) - count
         at = np.searchsorted(self._known, hashes)
         self._known = np.insert(self._known, at, hashes)
@@ -71,7 +72,7 @@ class WordEncoder:
         new[inside] = self._known[at[inside]] != hashes[inside]
         if new.any():
             if len(self._known) + int(new.sum()) > CACHE_WORDS:
-                self._forget()
+                self.forget()
                 new[:] = True
             raw = data.tobytes()
             self._learn(hashes[new], [raw[a:b].decode("utf-8", "replace") for a, b in
