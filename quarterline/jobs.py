@@ -9,9 +9,15 @@ whose purpose is to store stages write them under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarterline.functions import parse_compact_date
 from quarterline.plans import filings as FL
+from quarterline.plans import forecast
 from quarterline.plans import prices as P
 from quarterline.plans import risk as R
 from quarterline.plans import dataset as D
@@ -363,8 +369,41 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return M.compare_models(model_matrix(spark, root))
 
 
+def _known_by(t: InputTables, as_of: dt.date) -> SimpleNamespace:
+    """The input tables as they were on ``as_of``: no later filing, none of its
+    facts, and no later price."""
+    day, filed = F.lit(as_of), parse_compact_date("filed")
+    later = t.filings.where(filed > day).select("adsh").distinct()
+    return SimpleNamespace(
+        filings=t.filings.where(F.coalesce(filed <= day, F.lit(True))),
+        facts=t.facts.join(later, "adsh", "left_anti"), securities=t.securities,
+        **{name: getattr(t, name).where(F.col("date") <= day)
+           for name in ("prices", "quotes", "market")})
+
+
+def forecast_open_quarter(spark: SparkSession, root: str,
+                          as_of: dt.date = forecast.AS_OF) -> DataFrame:
+    """Return classes forecast for the quarter that is running on ``as_of``."""
+    return forecast.forecast_open_quarter(panel(_known_by(_tables(spark, root), as_of)), as_of)
+
+
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well each quarter is predicted from the quarters before it."""
+    return forecast.walk_forward_backtest(panel(_tables(spark, root)))
+
+
 # ------------------------------------------------------------- streaming
 
+def stream_filing_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The merged filings table after every archive has been streamed into it."""
+    from quarterline.sources.tables import table_path
+    from quarterline.streaming import FilingStream
+    stream = FilingStream(spark, run_dir(spark, "stream_filing_ingest"),
+                          _tables(spark, root).deliveries)
+    stream.run(table_path(root, "filings"), table_path(root, "facts"))
+    return stream.table()
+
+
 def _price_stream(spark: SparkSession, root: str, job: str, derive: tuple[str, ...]):
     from quarterline.sources.tables import table_path
     from quarterline.streaming import PriceStream

@@ -49,19 +49,23 @@ def impute_balance_sheet(df: DataFrame) -> DataFrame:
     return df.withColumn(e, F.coalesce(F.col(e), F.col(a) - F.col(li)))
 
 
-def complete_rows(dataset: DataFrame) -> DataFrame:
-    """Imputed panel rows with no missing value in any column."""
-    return impute_balance_sheet(dataset).dropna("any", subset=PANEL_COLUMNS)
+def complete_rows(dataset: DataFrame, optional: tuple[str, ...] = ()) -> DataFrame:
+    """Imputed panel rows with no missing value in any column but the
+    ``optional`` ones."""
+    needed = [c for c in PANEL_COLUMNS if c not in optional]
+    return impute_balance_sheet(dataset).dropna("any", subset=needed)
 
 
-def build_features(dataset: DataFrame) -> DataFrame:
+def build_features(dataset: DataFrame, further: tuple[str, ...] = (),
+                   optional: tuple[str, ...] = ()) -> DataFrame:
     """Return class, sector, beta and the five ratios of complete rows.
 
     Ratios divide as IEEE doubles; price-to-earnings has its infinities set
     to 0, the others keep them.  Book value is assets minus liabilities, not
-    reported equity.
+    reported equity.  ``further`` names more panel columns to keep, and
+    ``optional`` those that may be missing.
     """
-    rows = complete_rows(dataset)
+    rows = complete_rows(dataset, optional)
     r = log_return("stock_price", "next_period_price")
     book = F.col("assets") - F.col("liabilities")
     return rows.select(
@@ -74,7 +78,8 @@ def build_features(dataset: DataFrame) -> DataFrame:
         .alias("price_to_book"),
         ieee_div("net_income_loss", "assets").alias("return_on_assets"),
         ieee_div(F.col("net_income_loss"), book).alias("return_on_equity"),
-        ieee_div(F.col("liabilities"), book).alias("debt_to_equity"))
+        ieee_div(F.col("liabilities"), book).alias("debt_to_equity"),
+        *further)
 
 
 def unmatched_filings(filings: DataFrame, securities: DataFrame, qprices: DataFrame,

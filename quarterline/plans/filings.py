@@ -15,7 +15,7 @@ semi-join that adaptive execution turns into a broadcast once measured.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterline.functions import parse_compact_date
@@ -205,28 +205,30 @@ def duplicate_fact_cells(facts: DataFrame, tags=None) -> DataFrame:
         F.when(n_other == 1, F.col("_v")).alias("value"))
 
 
+def _surviving_rows(rows: DataFrame, date: str, rules: Column, prefix: str) -> DataFrame:
+    """Per archive, all rows, those of its modal ``date``, and of these the ones
+    that also pass ``rules``.  Rows are counted per date first, so an archive's
+    most frequent date is never gathered in one place."""
+    dates = rows.groupBy("archive", date).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce(rules, F.lit(False))).alias("kept"))
+    most = F.max(F.when(F.col(date).isNotNull(), F.col("n"))).over(Window.partitionBy("archive"))
+    modal = F.col(date).isNotNull() & (F.col("n") == F.col("most"))
+    return dates.withColumn("most", most).groupBy("archive").agg(
+        F.sum("n").alias(f"{prefix}_rows"), F.sum(F.when(modal, F.col("n"))).alias(f"{prefix}_modal"),
+        F.sum(F.when(modal, F.col("kept"))).alias(f"{prefix}_kept"))
+
+
 def filing_funnel(filings: DataFrame, facts: DataFrame, tags=None) -> DataFrame:
     """Per archive, the rows surviving each cleaning rule."""
     mapping = _tag_map(tags)
-    subs = parse_submissions(filings)
-    sub_modes = modal_values(subs, "period", ["archive"]).withColumn("_m", F.lit(1))
-    sub_counts = subs.join(sub_modes, ["archive", "period"], "left").groupBy("archive").agg(
-        F.count(F.lit(1)).alias("sub_rows"),
-        F.count_if(F.col("_m").isNotNull()).alias("sub_modal"),
-        F.count_if(F.col("_m").isNotNull()
-                   & F.coalesce(periodic_us_filing(F.col("form"), F.col("countryinc")),
-                                F.lit(False))).alias("sub_kept"))
-    fact_modes = modal_values(facts, "ddate", ["archive"]).withColumn("_m", F.lit(1))
-    fact_counts = facts.join(fact_modes, ["archive", "ddate"], "left").groupBy("archive").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(F.col("_m").isNotNull()).alias("fact_modal"),
-        F.count_if(F.col("_m").isNotNull()
-                   & F.coalesce(fact_row_rules(mapping), F.lit(False))).alias("fact_kept"))
-    wide_counts = clean_facts(facts, mapping).groupBy("archive").agg(
-        F.count(F.lit(1)).alias("fact_filings"))
-    joined_counts = build_filings(filings, facts, mapping).groupBy("archive").agg(
-        F.count(F.lit(1)).alias("joined"))
-    parts = [sub_counts, fact_counts, wide_counts, joined_counts]
+    wide = clean_facts(facts, mapping).checkpoint()
+    parts = [
+        _surviving_rows(parse_submissions(filings), "period",
+                        periodic_us_filing(F.col("form"), F.col("countryinc")), "sub"),
+        _surviving_rows(facts, "ddate", fact_row_rules(mapping), "fact"),
+        wide.groupBy("archive").agg(F.count(F.lit(1)).alias("fact_filings")),
+        join_filings(clean_submissions(filings), wide, mapping).groupBy("archive").agg(
+            F.count(F.lit(1)).alias("joined"))]
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part, allowMissingColumns=True)

@@ -130,25 +130,33 @@ def scale(df: DataFrame, mins: list[float], maxs: list[float]) -> DataFrame:
     return df.withColumn("features", scaled).drop("raw")
 
 
+def sector_names(rows: DataFrame) -> list[str]:
+    """The distinct sectors of ``rows``, sorted."""
+    found = rows.select("sector").where(F.col("sector").isNotNull()).distinct().collect()
+    return sorted(r[0] for r in found)
+
+
+def feature_range(rows: DataFrame, sectors: list[str]) -> tuple[list[float], list[float]]:
+    """Smallest and largest value of each position of ``raw``; 0 without rows."""
+    bounds = (rows.select(F.posexplode("raw").alias("i", "x"))
+              .groupBy("i").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect())
+    found = {r["i"]: (r["lo"], r["hi"]) for r in bounds}
+    both = [found.get(i, (0.0, 0.0)) for i in range(len(FEATURE_COLUMNS) + len(sectors))]
+    return [lo for lo, _ in both], [hi for _, hi in both]
+
+
 def model_matrix(features: DataFrame, seed: int = SEED,
                  test_share: float = TEST_SHARE) -> ModelMatrix:
     """Encode, split and scale the finite feature rows; the result is
     checkpointed so every model reads the same rows."""
     rows = finite_rows(features).select("adsh", LABEL, "sector", *FEATURE_COLUMNS)
-    sectors = sorted(r[0] for r in rows.select("sector").where(F.col("sector").isNotNull())
-                     .distinct().collect())
+    sectors = sector_names(rows)
     ranked = seeded_rank(encode(rows, sectors), ["adsh"], seed, out="row_id").checkpoint()
     n = ranked.count()
     n_test = math.ceil(test_share * n)
     split = ranked.withColumn(
         "split", F.when(F.col("row_id") <= n_test, "test").otherwise("train"))
-    width = len(FEATURE_COLUMNS) + len(sectors)
-    bounds = (split.where(F.col("split") == "train")
-              .select(F.posexplode("raw").alias("i", "x"))
-              .groupBy("i").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect())
-    found = {r["i"]: (r["lo"], r["hi"]) for r in bounds}
-    mins = [found.get(i, (0.0, 0.0))[0] for i in range(width)]
-    maxs = [found.get(i, (0.0, 0.0))[1] for i in range(width)]
+    mins, maxs = feature_range(split.where(F.col("split") == "train"), sectors)
     frame = scale(split, mins, maxs).select(
         F.col("row_id").cast("long"), "adsh", LABEL, "split", "features").checkpoint()
     return ModelMatrix(frame, sectors, mins, maxs, n - n_test, n_test)

@@ -16,6 +16,7 @@ TABLE_COLUMNS = {
                 "fy", "fp", "filed", "accepted", "prevrpt", "instance"],
     "facts": ["adsh", "tag", "version", "ddate", "qtrs", "uom", "dimh", "iprx", "value",
               "footnote", "archive"],
+    "deliveries": ["delivery", "archive", "filing_rows", "fact_rows"],
     "securities": ["ticker", "exchange", "name", "sector", "industry", "line_no"],
     "prices": ["ticker", "open", "close", "adj_close", "low", "high", "volume", "date"],
     "market": ["date", "open", "high", "low", "close", "adj_close", "volume"],
