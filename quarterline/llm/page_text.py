@@ -58,6 +58,11 @@ class Page(HTMLParser):
         self._hidden = self._links = 0
         self._new = True
 
+    def parse_marked_section(self, i, report=1):
+        """Any ``<![...>`` is a comment up to the first ``>``, as in browsers."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
             self._new |= tag in ("br", "hr")

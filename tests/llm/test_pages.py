@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from quarterline.llm import page_text, revisits
 
 LONG = "A made-up sentence that is long enough to look like a paragraph of a real article, and then some. "
@@ -18,6 +20,14 @@ def test_article_without_what_surrounds_it(spark):
     assert got[2]["text"] == got[3]["text"] == "" and len(got) == 4
 
 
+@pytest.mark.parametrize("section", ["<![foo[x]]>", "<![ x]>", "<![]>", "<![endif]-->", "<![CDATA[x]]>", "<![if !IE]>"])
+def test_marked_sections_are_comments(section):
+    model = page_text.fit_page_model()
+    html = f"<body><article><p>{LONG}</p>{section}<p>{LONG}</p></article>"
+    assert page_text.main_text(html, model) == f"{LONG.strip()}\n{LONG.strip()}"
+    assert page_text.main_text(html + "<![ cut off", model) == page_text.main_text(html, model)
+
+
 def test_marginals_equal_full_enumeration():
     from itertools import product
     model = page_text.fit_page_model()
