@@ -24,9 +24,11 @@ from quarterline.llm.labelled_pages import LABELLED_PAGES
 
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var".split())
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as part of a page.
 HIDDEN = set("head title script style template noscript iframe object svg math".split())
+# Anything else ends a head that is still open.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 # An element of the first kind ends an open one of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -63,7 +65,15 @@ class Page(HTMLParser):
         end = self.rawdata.find(">", i)
         return end + 1 if end >= 0 else len(self.rawdata)
 
+    def _end_head(self):
+        if self.nodes[self._open[-1]].tag == "head":
+            self._close(len(self._open) - 1)
+            self._new = True
+            self._end_head()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             self._new |= tag in ("br", "hr")
         elif tag in INLINE:
@@ -104,6 +114,8 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data):
+        if self._hidden and data.strip():
+            self._end_head()
         if self._hidden:
             return
         at = self._open[-1]

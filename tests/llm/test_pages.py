@@ -28,6 +28,18 @@ def test_marked_sections_are_comments(section):
     assert page_text.main_text(html + "<![ cut off", model) == page_text.main_text(html, model)
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body><div>", "<head><body>", "<bgsound src=x><body>"])
+def test_head_without_its_end_tag(start):
+    html = f"""<html><head><meta charset=x><title>The <body> tag</title><noscript><img src=x><p>No</p></noscript>
+<script>var t = 1;</script> {start}<article><p>{LONG}</p></article>"""
+    assert page_text.main_text(html, page_text.fit_page_model()) == LONG.strip()
+
+
+def test_text_ends_an_open_head():
+    page = page_text.read_page("<head><title>No</title> Yes <b>too</b>")
+    assert ["".join(parts).split() for _, parts in page.texts] == [["Yes", "too"]]
+
+
 def test_marginals_equal_full_enumeration():
     from itertools import product
     model = page_text.fit_page_model()
