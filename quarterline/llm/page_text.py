@@ -24,9 +24,13 @@ from quarterline.llm.labelled_pages import LABELLED_PAGES
 
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var".split())
+# Formulas are part of the text around them.
+INLINE |= set("math annotation annotation-xml maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo "
+              "mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd "
+              "mtext mtr munder munderover none semantics".split())
 VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as part of a page.
-HIDDEN = set("head title script style template noscript iframe object svg math".split())
+HIDDEN = set("head title script style template noscript iframe object svg".split())
 # Anything else ends a head that is still open.
 IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 # An element of the first kind ends an open one of the second kind.

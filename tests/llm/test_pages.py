@@ -40,6 +40,12 @@ def test_text_ends_an_open_head():
     assert ["".join(parts).split() for _, parts in page.texts] == [["Yes", "too"]]
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn> <mn>2</mn></mfrac></mrow></math>"
+    html = f"<body><article><p>{LONG}Here {formula} holds.</p></article>"
+    assert page_text.main_text(html, page_text.fit_page_model()) == f"{LONG}Here x=1 2 holds."
+
+
 def test_marginals_equal_full_enumeration():
     from itertools import product
     model = page_text.fit_page_model()
