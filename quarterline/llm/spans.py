@@ -21,6 +21,10 @@ BLOCK_BYTES = 2 << 20
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 NOT_SPACE = ~SPACES
+# The UTF-8 codes of white space beyond ASCII, those of two bytes as if a zero followed.
+_WIDE_SPACES = np.array([int.from_bytes(c.encode().ljust(3, b"\0")) for c in
+                         map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])],
+                        np.int32)
 # ASCII letters and digits, and every byte of a character beyond ASCII.
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -64,6 +68,36 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Bl
     pa.default_memory_pool().release_unused()
 
 
+def space_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to white space, that beyond ASCII included."""
+    space = SPACES[data]
+    at = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
+    at = at[at < len(data) - 1]
+    three = data[at] != 0xC2
+    last = np.where(three, data[np.minimum(at + 2, len(data) - 1)], 0)
+    code = data[at].astype(np.int32) << 16 | data[at + 1].astype(np.int32) << 8 | last
+    found = np.isin(code, _WIDE_SPACES)
+    at, three = at[found], three[found]
+    space[at] = space[at + 1] = True
+    space[at[three] + 2] = True
+    return space
+
+
+def unchanged_cuts(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of parts that a byte-level BPE vocabulary encodes one by one
+    just as it encodes the whole texts.
+
+    Its split pattern always starts a new piece at a single space between two
+    characters that aren't white space.
+    """
+    data, space = block.data, space_bytes(block.data)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-2] = (data[1:-1] == 0x20) & ~space[:-2] & ~space[2:]
+    cut[block.bounds] = True
+    starts = np.flatnonzero(cut)[:-1]
+    return starts, np.append(starts[1:], len(data))
+
+
 def word_spans(block: Block, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every run of ``word_bytes``, and each row's range of
     words: row i has words ``rows[i]`` to ``rows[i + 1]``."""

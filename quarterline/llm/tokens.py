@@ -1,8 +1,9 @@
 """Token ids of whole texts with a public byte-level BPE vocabulary.
 
 Texts repeat their words, so each distinct word is encoded once per worker.
-Cutting before a single space between two other characters never changes the
-ids: the vocabulary's own split pattern always starts a new piece there.
+Cutting before a single space between two characters that aren't white space, in
+Unicode's sense, never changes the ids: the vocabulary's own split pattern always
+starts a new piece there.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import os
 import numpy as np
 import tiktoken
 
-from quarterline.llm.spans import SPACES, SpanHasher, Block, ranges
+from quarterline.llm.spans import Block, SpanHasher, ranges, unchanged_cuts
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -58,12 +59,7 @@ class WordEncoder:
         data = block.data
         if not len(data):
             return np.empty(0, np.int32), np.zeros(len(block.bounds), np.int64)
-        space = SPACES[data]
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = (data[1:-1] == 0x20) & ~space[:-2] & ~space[2:]
-        cut[block.bounds] = True
-        starts = np.flatnonzero(cut)[:-1]
-        ends = np.append(starts[1:], len(data))
+        starts, ends = unchanged_cuts(block)
         hashes, where, inverse = np.unique(SpanHasher(data)(starts, ends), return_index=True,
                                            return_inverse=True)
         at = np.searchsorted(self._known, hashes)

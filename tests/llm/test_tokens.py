@@ -1,17 +1,22 @@
 import os
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from quarterline.llm import packing, token_counts
 from quarterline.llm.piece_trie import read_pieces
+from quarterline.llm.spans import text_blocks
+from quarterline.llm.tokens import word_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", "a", "It's  1 test\n\n of\t white   space \n", " lead and trail ", "é x  y z", "x y",
-         "<|endoftext|> is text", "日本語 text", "word " * 5000, "one\r\ntwo", "tab\t\tend  "]
+         "<|endoftext|> is text", "日本語 text", "word " * 5000, "one\r\ntwo", "tab\t\tend  ",
+         "price \u00a0 \u00a0 \u00a0 next", "a\u2003 b \u3000c \x85 d\u1680 \u205f e — f \u200b g"]
 
 
 def docs_of(spark, texts):
@@ -44,6 +49,18 @@ def test_packing_round_trip(spark):
     assert len(sequences) <= -(-total // 256) + 3
 
 
+def test_word_ids_equal_ids_of_whole_texts():
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    rng = random.Random(6)
+    signs = [" "] * 9 + [*"aB1.'s\n\t\x1c\x1f\x85\xa0\u1680\u180e\u2000\u200a\u200b\u2028\u202f\u205f\u3000\ufeff—é語"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(3000)]
+    encoder = word_encoder(FOLDER)
+    for block in text_blocks(pa.array(texts)):
+        ids, rows = encoder.encode(block)
+        for k, text in enumerate(texts[block.first:block.last]):
+            assert ids[rows[k]:rows[k + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("counts", [{}, {5: 1}, {10: 7}, {1: 100}, {6: 5, 5: 5, 3: 9, 2: 4}])
 def test_plan_uses_every_piece_once(counts):
     plan = packing.plan_sequences(counts, 10)
