@@ -6,12 +6,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from quarterline.llm import packing, token_counts
 from quarterline.llm.piece_trie import read_pieces
 from quarterline.llm.spans import text_blocks
-from quarterline.llm.tokens import word_encoder
+from quarterline.llm.tokens import SPLIT_PATTERN, word_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", "a", "It's  1 test\n\n of\t white   space \n", " lead and trail ", "é x  y z", "x y",
@@ -80,18 +81,23 @@ def test_two_pieces_replace_the_smallest():
 def test_token_counts_match_plain_dynamic_programming(spark):
     _, score = token_counts.unigram_model(FOLDER)
     pieces = {p: score[k] for k, p in enumerate(read_pieces(FOLDER, token_counts.VOCABULARY))}
+    longest = max(map(len, pieces))
 
     def count(word):
         best = [(0.0, 0)]
         for end in range(1, len(word) + 1):
             best.append(max((best[a][0] + pieces[word[a:end]], best[a][1] - 1)
-                            for a in range(max(0, end - token_counts.LONGEST_PIECE), end) if word[a:end] in pieces))
+                            for a in range(max(0, end - longest), end) if word[a:end] in pieces))
         return -best[-1][1]
 
-    got = {r["doc_id"]: r for r in token_counts.count_tokens(docs_of(spark, TEXTS), FOLDER).collect()}
-    for k, text in enumerate(TEXTS):
-        words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        assert (got[k]["n_words"], got[k]["n_tokens"]) == (len(words), sum(count(b" " + w.encode()) for w in words))
+    texts = [*TEXTS, " responsibilities", "NASA and Paris", "def f(x):\n        return x\n\n", "-" * 300, "x" * 999]
+    got = {r["doc_id"]: r for r in token_counts.count_tokens(docs_of(spark, texts), FOLDER).collect()}
+    for k, text in enumerate(texts):
+        words = re.findall("[^\x20\x09-\x0D]+", text or "")
+        parts = regex.findall(SPLIT_PATTERN, text or "")
+        assert "".join(parts) == (text or "")
+        assert (got[k]["n_words"], got[k]["n_tokens"]) == (len(words), sum(count(p.encode()) for p in parts))
+    assert got[len(TEXTS)]["n_tokens"] == 1
 
 
 def test_empty_tables(spark):
