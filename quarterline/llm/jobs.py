@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm import (decontamination, exact_dedup, interpolated_lm, language, packing, page_text,
-                             quality, simhash, token_counts)
+from quarterline.llm import (decontamination, exact_dedup, interpolated_lm, language, line_labels, packing,
+                             page_text, quality, simhash, token_counts)
 from quarterline.sources.tables import table_path
 
 
@@ -72,6 +72,14 @@ def scored_quality(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
 
 
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, what the quality rules count and whether it stays.  The
+    line labeller learns from labelled documents outside the held-out quarter."""
+    docs = _read(spark, root, "documents")
+    labels = _read(spark, root, "labels").where(_remainder("doc_id", 4) != 2)
+    return line_labels.apply_quality_rules(docs, line_labels.fit_lines(docs, labels))
+
+
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its number of words and tokens."""
     return token_counts.count_tokens(_read(spark, root, "documents"), tokenizer_dir())
