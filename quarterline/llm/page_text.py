@@ -37,6 +37,9 @@ IN_HEAD = set("base basefont bgsound head link meta noframes noscript script sty
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table", "select"}
+PARTS = LISTS.union(*CLOSES.values())
+COMMENT_END = re.compile("--!?>")
+TAG_START = re.compile("<[a-zA-Z/!?]")
 BESIDE, AROUND, ARTICLE = STATES = range(3)
 SMOOTHING = 0.05
 
@@ -61,19 +64,26 @@ class Page(HTMLParser):
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self._open = [0]
+        # How often each tag is open, and the depths of open lists and list parts.
+        self._tags = Counter()
+        self._parts: list[int] = []
         self._hidden = self._links = 0
         self._new = True
 
+    def parse_comment(self, i, report=1):
+        """A comment that never ends takes the rest of the page."""
+        end = COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
     def parse_marked_section(self, i, report=1):
         """Any ``<![...>`` is a comment up to the first ``>``, as in browsers."""
         end = self.rawdata.find(">", i)
         return end + 1 if end >= 0 else len(self.rawdata)
 
     def _end_head(self):
-        if self.nodes[self._open[-1]].tag == "head":
+        while self.nodes[self._open[-1]].tag == "head":
             self._close(len(self._open) - 1)
             self._new = True
-            self._end_head()
 
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
@@ -89,28 +99,36 @@ class Page(HTMLParser):
         self._new, self._links = True, 0
         if self.nodes[self._open[-1]].tag == "p":
             self._close(len(self._open) - 1)
-        for depth in range(len(self._open) - 1, 0, -1):
-            other = self.nodes[self._open[depth]].tag
-            if other in CLOSES.get(tag, ()):
-                self._close(depth)
-            elif other in LISTS or tag not in CLOSES:
-                break
+        if tag in CLOSES:
+            for k in range(len(self._parts) - 1, -1, -1):
+                other = self.nodes[self._open[self._parts[k]]].tag
+                if other in CLOSES[tag]:
+                    self._close(self._parts[k])
+                elif other in LISTS:
+                    break
         above = self.nodes[self._open[-1]]
         named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()
         main = "data-main" in attrs or (above.main and "data-other" not in attrs)
         self.nodes.append(Node(self._open[-1], tag, tuple(sorted(set(re.findall(r"[a-z]+", named)))), main))
+        if tag in PARTS:
+            self._parts.append(len(self._open))
         self._open.append(len(self.nodes) - 1)
+        self._tags[tag] += 1
         self._hidden += tag in HIDDEN
 
     def _close(self, depth: int):
         for node in self._open[depth:]:
-            self._hidden -= self.nodes[node].tag in HIDDEN
+            tag = self.nodes[node].tag
+            self._tags[tag] -= 1
+            self._hidden -= tag in HIDDEN
         del self._open[depth:]
+        while self._parts and self._parts[-1] >= depth:
+            self._parts.pop()
 
     def handle_endtag(self, tag):
         if tag == "a":
             self._links = max(0, self._links - 1)
-        elif tag not in INLINE and tag not in VOID:
+        elif tag not in INLINE and tag not in VOID and self._tags[tag]:
             for depth in range(len(self._open) - 1, 0, -1):
                 if self.nodes[self._open[depth]].tag == tag:
                     self._close(depth)
@@ -133,8 +151,10 @@ class Page(HTMLParser):
 
 
 def read_page(html: str) -> Page:
+    """The blocks and texts of a page; a tag that the page ends in is dropped."""
     page = Page()
-    page.feed(html)
+    unfinished = TAG_START.search(html, html.rfind(">") + 1)
+    page.feed(html[:unfinished.start()] if unfinished else html)
     page.close()
     return page
 

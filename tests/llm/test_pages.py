@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pytest
 
@@ -35,6 +36,23 @@ def test_head_without_its_end_tag(start):
     assert page_text.main_text(html, page_text.fit_page_model()) == LONG.strip()
 
 
+@pytest.mark.parametrize("before", ["<head>" * 2_000, "<div>" * 8_000 + "</section>" * 100_000 + "</div>" * 8_000,
+                                    "<a " * 100_000 + ">", "<ul>" + "<div>" * 8_000 + "</div>" * 8_000 + "</ul>"])
+def test_broken_markup_before_the_article(before):
+    started = time.monotonic()
+    html = f"{before}<body><article><p>{LONG}</p><p>{LONG}</p></article>"
+    assert page_text.main_text(html, page_text.fit_page_model()).endswith(f"{LONG.strip()}\n{LONG.strip()}")
+    assert time.monotonic() - started < 20
+
+
+@pytest.mark.parametrize("after", ["<!--" * 100_000, "<a " * 100_000, "<!-- cut <p>off</p>", "<!x" * 100_000])
+def test_unfinished_markup_is_dropped(after):
+    started = time.monotonic()
+    html = f"<body><article><p>{LONG}</p><p>{LONG}</p>{after}"
+    assert page_text.main_text(html, page_text.fit_page_model()) == f"{LONG.strip()}\n{LONG.strip()}"
+    assert time.monotonic() - started < 20
+
+
 def test_text_ends_an_open_head():
     page = page_text.read_page("<head><title>No</title> Yes <b>too</b>")
     assert ["".join(parts).split() for _, parts in page.texts] == [["Yes", "too"]]
