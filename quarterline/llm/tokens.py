@@ -3,7 +3,7 @@
 Texts repeat their words, so each distinct word is encoded once per worker.
 Cutting before a single space between two characters that aren't white space, in
 Unicode's sense, never changes the ids: the vocabulary's own split pattern always
-starts a new piece there.
+starts a new piece there.  The marker between documents keeps its own id in a text.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from quarterline.llm.spans import Block, SpanHasher, ranges, unchanged_cuts
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+# The vocabulary's only special token; it has the id after the last piece.
+MARKER = "<|endoftext|>"
 # Words remembered per worker; about 40 bytes each.
 CACHE_WORDS = 2_000_000
 
@@ -31,7 +33,7 @@ class WordEncoder:
             ranks = {base64.b64decode(piece): int(rank)
                      for piece, rank in (line.split() for line in lines if line.strip())}
         self._bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                      special_tokens={})
+                                      special_tokens={MARKER: len(ranks)})
         self.forget()
 
     def forget(self) -> None:
@@ -42,7 +44,8 @@ class WordEncoder:
         self._ids = np.empty(0, np.int32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [self._bpe.encode_ordinary(word) for word in words]
+        encoded = [self._bpe.encode(word, allowed_special="all") if MARKER in word
+                   else self._bpe.encode_ordinary(word) for word in words]
         count = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter((i for e in encoded for i in e), np.int32, int(count.sum()))
         if len(self._known) + len(hashes) > CACHE_WORDS:

@@ -16,7 +16,7 @@ from quarterline.llm.tokens import SPLIT_PATTERN, word_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", "a", "It's  1 test\n\n of\t white   space \n", " lead and trail ", "é x  y z", "x y",
-         "<|endoftext|> is text", "日本語 text", "word " * 5000, "one\r\ntwo", "tab\t\tend  ",
+         "<|endoftext|> is text", "a <|endoftext|>b  <|endoftext|>  c<|endoftext|><|endoftext|>\n", "日本語 text", "word " * 5000, "one\r\ntwo", "tab\t\tend  ",
          "price \u00a0 \u00a0 \u00a0 next", "a\u2003 b \u3000c \x85 d\u1680 \u205f e — f \u200b g"]
 
 
@@ -26,7 +26,6 @@ def docs_of(spark, texts):
 
 def test_packing_round_trip(spark):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = TEXTS * 3 + [f"made up text number {k} " * (k % 60) for k in range(200)]
     rows = packing.pack_documents(docs_of(spark, texts), FOLDER, capacity=256).collect()
     sequences = {}
