@@ -56,3 +56,36 @@ def test_archives_in_parts_with_a_stop_and_a_replay(spark, sf0001, tmp_path):
                                     facts.where(F.col("archive").isin(done)))
         assert _rows(stream.table()) == _rows(expected)
     assert moved in {r["adsh"] for r in stream.table().collect()}
+
+
+def test_repeated_rows_that_close_an_archive_early(spark, sf0001, tmp_path):
+    """Repeats beyond the announced count arrive first, the last rows one by one;
+    another archive's submission has facts in the archive that opens again."""
+    t = jobs._tables(spark, sf0001)
+    filings = t.filings.where("archive in ('2013q3', '2013q4')").select(*FL.SUBMISSION_COLUMNS)
+    facts = t.facts.where("archive in ('2013q3', '2013q4')").select(*FL.FACT_KEY, "dimh", "iprx").checkpoint()
+    moved = FL.build_filings(filings, facts).where("archive = '2013q3'").first()["adsh"]
+    filings = filings.withColumn("archive", F.when(F.col("adsh") == moved, "2013q4").otherwise(F.col("archive")))
+    filings = filings.withColumn("period", F.when(F.col("adsh") == moved, F.lit(
+        modal_values(FL.parse_submissions(filings), "period", ["archive"]).where("archive = '2013q4'")
+        .first()["period"].strftime("%Y%m%d"))).otherwise(F.col("period"))).checkpoint()
+    deliveries = filings.groupBy("archive").agg(F.count("*").alias("filing_rows")).join(
+        facts.groupBy("archive").agg(F.count("*").alias("fact_rows")), "archive") \
+        .withColumn("delivery", F.col("archive"))
+    stream = FilingStream(spark, str(tmp_path / "tables"), deliveries)
+    part = F.pmod(F.xxhash64("adsh", "tag", "value"), F.lit(3))
+    late, no_filings = F.col("archive") == "2013q3", filings.where("false")
+    first = facts.where(~(late & (part > 0)))
+    repeats = [first.where(late)] * 3
+    for df in repeats:
+        first = first.unionByName(df)
+    batches = [(filings, first), (no_filings, facts.where(late & (part == 1))),
+               (no_filings, facts.where(late & (part == 2)))]
+    for i, batch in enumerate(batches):
+        stream.apply(stream._tagged(*batch), i)
+    assert sum("2013q3" in b["cleaned"] for b in stream.batches()) > 1
+    arrived = facts
+    for df in repeats:
+        arrived = arrived.unionByName(df)
+    expected = _rows(FL.build_filings(filings, arrived))
+    assert _rows(stream.table()) == expected and any(moved in row for row in expected)
