@@ -203,3 +203,50 @@ def test_forest_does_not_depend_on_partitions(matrix):
     def labels(train):
         return {r.row_id: r.predicted_label for r in M.random_forest_predict(train, matrix.test()).collect()}
     assert labels(matrix.train()) == labels(matrix.train().repartition(7, "adsh"))
+
+
+def _clustered(spark, per_cluster, clusters=12, seed=5):
+    """Rows around far-apart centres; one centre holds a third of them as copies."""
+    rng = np.random.default_rng(seed)
+    centres = rng.uniform(0, 100, size=(clusters, 4))
+    points = [c + rng.normal(0, 0.5, 4) for c in centres for _ in range(per_cluster)]
+    points += [centres[0]] * (len(points) // 2)
+    return [(i, f"k{i % 97:02d}", "positive", list(map(float, x)), i % 5) for i, x in enumerate(points)]
+
+
+@pytest.mark.parametrize("p", [1, 2])
+def test_pruned_search_finds_the_same_neighbours(spark, p):
+    rows = _clustered(spark, 15)
+    ref = spark.createDataFrame([(*r, g) for g in "ab" for r in rows[:: 1 if g == "a" else 3]],
+                                "r_id long, r_key string, r_label string, features array<double>, r_fold int, g string")
+    q = ref.where("g = 'a'").select(F.col("r_id").alias("q_id"), F.col("r_fold").alias("q_fold"), "features",
+                                    F.when(F.col("r_id") % 2 == 0, "a").otherwise("b").alias("g"))
+    got = {}
+    for r in neighbours.nearest(q, ref, 7, p, block_rows=20, within="g").collect():
+        got.setdefault(r["q_id"], []).append((r["distance"], r["r_key"], r["r_id"]))
+    for i, _, _, x, fold in rows:
+        others = np.array([r[3] for r in rows[:: 1 if i % 2 == 0 else 3]])
+        gap = np.abs(others - np.array(x))
+        away = gap.sum(1) if p == 1 else np.sqrt((gap * gap).sum(1))
+        want = sorted((d, r[1], r[0]) for d, r in zip(away.tolist(), rows[:: 1 if i % 2 == 0 else 3]) if r[4] != fold)
+        assert sorted(got[i]) == want[:7]
+
+
+def test_copies_grow_with_the_rows(spark, monkeypatch):
+    """Four times the rows in four times the clusters need about four times the copies."""
+    sent = []
+    pair = neighbours.pair_blocks
+
+    def counted(*args):
+        found = pair(*args)
+        sent[-1] += sum(df.count() for df in found)
+        return found
+
+    monkeypatch.setattr(neighbours, "pair_blocks", counted)
+    for clusters in (10, 40):
+        sent.append(0)
+        ref = spark.createDataFrame(_clustered(spark, 40, clusters),
+                                    "r_id long, r_key string, r_label string, features array<double>, r_fold int")
+        q = ref.select(F.col("r_id").alias("q_id"), F.col("r_fold").alias("q_fold"), "features")
+        neighbours.nearest(q, ref, 5, block_rows=50).count()
+    assert sent[1] < 5 * sent[0]
