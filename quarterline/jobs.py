@@ -349,7 +349,26 @@ def knn_neighbour_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def knn_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    return M.knn_grid_search(model_matrix(spark, root).train())
+    """Every k-NN setting by its rank.  The best one is fitted on all training
+    rows and stored under the shared folder."""
+    mm = model_matrix(spark, root)
+    grid = M.knn_grid_search(mm.train()).checkpoint()
+    M.save_model(spark, mm, M.refit_knn(mm, M.best_candidate(grid)), run_dir(spark, "best_knn"))
+    return grid
+
+
+def tune_any_classifier(spark: SparkSession, root: str, candidates: list[tuple] | None = None,
+                        scoring: str = "accuracy") -> DataFrame:
+    """Rank ``candidates``, pairs of a Spark ML classifier and its settings, store
+    the best and score the test rows with the stored copy.  By default, logistic
+    regressions with three penalties and a wide k-NN."""
+    from pyspark.ml.classification import LogisticRegression
+    from quarterline.operators.nearest_classifier import NearestNeighbours
+    regression, knn = LogisticRegression(maxIter=50), NearestNeighbours()
+    candidates = candidates or [*((regression, {regression.regParam: r}) for r in (0.0, 0.01, 0.1)),
+                                (knn, {knn.k: 31})]
+    return M.tune_classifier(model_matrix(spark, root), candidates, run_dir(spark, "tuned_model"),
+                             scoring=scoring)
 
 
 def tuned_knn_report(spark: SparkSession, root: str) -> DataFrame:
@@ -359,10 +378,11 @@ def tuned_knn_report(spark: SparkSession, root: str) -> DataFrame:
 def save_and_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Tune, store the model under the shared folder, then score every
     feature row with the model as read back from storage."""
-    mm = model_matrix(spark, root)
-    _, best = M.tuned_predictions(mm)
-    path = M.save_knn_model(spark, mm, best, f"{run_dir(spark, 'knn_model')}/model")
-    return M.score_with_saved_knn(spark, path, features(_tables(spark, root)))
+    rows = features(_tables(spark, root))
+    mm = M.model_matrix(rows)
+    best = M.best_candidate(M.knn_grid_search(mm.train()))
+    path = M.save_model(spark, mm, M.refit_knn(mm, best), run_dir(spark, "knn_model"))
+    return M.score_with_saved_model(spark, path, rows)
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:

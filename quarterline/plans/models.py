@@ -19,17 +19,21 @@ Every score is an aggregation of a prediction table; see
 
 from __future__ import annotations
 
+import functools
 import logging
 import math
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterline.functions import RETURN_CLASSES, is_finite, log_return, return_class
 from quarterline.operators import metrics, neighbours
+from quarterline.operators.nearest_classifier import NearestNeighbours
 from quarterline.operators.ranking import seeded_rank
 from quarterline.plans.dataset import FEATURE_COLUMNS
 from quarterline.session import stored
@@ -44,6 +48,7 @@ LABEL = "return_type"
 GRID_K = tuple(range(5, 50))
 GRID_WEIGHTS = ("uniform", "distance")
 GRID_P = (1, 2)
+CANDIDATES_AT_ONCE = 4
 EVAL_COLUMNS = ["model", "n_train", "n_test", "accuracy", "weighted_precision"]
 
 
@@ -218,21 +223,68 @@ def _vectors(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn("vec", array_to_vector(col))
 
 
-def fit_and_predict(classifier, train: DataFrame, test: DataFrame,
-                    features: str = "features") -> DataFrame:
-    """``test`` with ``predicted_label`` by any Spark ML classifier.
+@dataclass
+class Kernel:
+    """Random Fourier features that a classifier reads instead of the scaled ones."""
+
+    width: int
+    gamma: float
+    seed: int = SEED
+
+    def features(self, df: DataFrame) -> DataFrame:
+        return fourier_features(df, self.width, self.gamma, seed=self.seed)
+
+
+@dataclass
+class FittedClassifier:
+    """Any fitted Spark ML classifier with the classes its numbers stand for.
+    Without a model, the one class is predicted for every row."""
+
+    classes: list[str]
+    model: object | None = None
+    kernel: Kernel | None = None
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``predicted_label``."""
+        if self.model is None:
+            return rows.withColumn("predicted_label", F.lit(self.classes[0] if self.classes else None).cast("string"))
+        inputs = _vectors(self.kernel.features(rows), "rff") if self.kernel else _vectors(rows)
+        names = F.array(*[F.lit(c) for c in self.classes])
+        return self.model.transform(inputs).select(
+            *rows.columns, F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_label"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        kernel = self.kernel and (self.kernel.width, self.kernel.gamma, self.kernel.seed)
+        spark.createDataFrame([(self.classes, self.model is not None, kernel)],
+                              "classes array<string>, has_model boolean, "
+                              "kernel struct<width: int, gamma: double, seed: int>") \
+            .coalesce(1).write.mode("errorifexists").parquet(f"{path}/classes")
+        if self.model is not None:
+            self.model.write().save(f"{path}/model")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedClassifier:
+        from pyspark.ml.util import DefaultParamsReader
+        found = spark.read.parquet(f"{path}/classes").first()
+        model = DefaultParamsReader.loadParamsInstance(f"{path}/model", spark) if found["has_model"] else None
+        return cls(list(found["classes"]), model, Kernel(*found["kernel"]) if found["kernel"] else None)
+
+
+def fit_classifier(classifier, train: DataFrame, kernel: Kernel | None = None) -> FittedClassifier:
+    """Fit any Spark ML classifier, given ready to fit but for its input columns.
 
     Training rows are dealt by ``row_id`` and sorted, so a seeded classifier
     sees them in the same order however ``train`` was partitioned.  Only classes
-    with training rows are learned; a lone one is predicted for every row.
+    with training rows are learned.
     """
     sizes = {r[0]: r[1] for r in train.groupBy(LABEL).count().collect()}
-    present = [c for c in RETURN_CLASSES if c in sizes]
+    present = sorted(c for c in RETURN_CLASSES if c in sizes)
     if len(present) < 2:
-        return majority_predict(train, test)
+        return FittedClassifier(present)
     classes = F.array(*[F.lit(c) for c in present])
-    rows = _vectors(train, features).where(F.col(LABEL).isin(*present)).select(
-        "row_id", "vec", (F.array_position(classes, F.col(LABEL)) - 1).cast("double").alias("label"))
+    inputs = stored(kernel.features(train), "kernel_features") if kernel else train
+    rows = _vectors(inputs, "rff" if kernel else "features").where(F.col(LABEL).isin(*present)).select(
+        "row_id", "adsh", "vec", (F.array_position(classes, F.col(LABEL)) - 1).cast("double").alias("label"))
     parts = max(1, math.ceil(sum(sizes.values()) / TRAIN_PARTITION_ROWS))
     ordered = rows.repartition(parts, "row_id").sortWithinPartitions("row_id")
     model = classifier.copy({classifier.featuresCol: "vec", classifier.labelCol: "label"}) \
@@ -240,21 +292,18 @@ def fit_and_predict(classifier, train: DataFrame, test: DataFrame,
     deepest = max((tree.depth for tree in getattr(model, "trees", [])), default=0)
     if deepest >= MAX_TREE_DEPTH:
         log.warning("a tree reached the depth limit of %d; its leaves may be mixed", deepest)
-    return model.transform(_vectors(test, features)).select(
-        *test.columns,
-        F.element_at(classes, F.col("prediction").cast("int") + 1).alias("predicted_label"))
+    return FittedClassifier(present, model, kernel)
 
 
-def random_forest_predict(train: DataFrame, test: DataFrame, seed: int = SEED,
-                          trees: int = 10, bins: int = 256) -> DataFrame:
+def forest_classifier(seed: int = SEED, trees: int = 10, bins: int = 256):
     """Bootstrap forest of Gini trees grown to Spark's depth limit, √d features
     tried per split; the highest mean class probability wins.  Splits are chosen
     among ``bins`` quantiles of a feature; more bins cost memory."""
     from pyspark.ml.classification import RandomForestClassifier
-    return fit_and_predict(RandomForestClassifier(
+    return RandomForestClassifier(
         numTrees=trees, maxDepth=MAX_TREE_DEPTH, maxBins=bins, minInstancesPerNode=1,
         featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, subsamplingRate=1.0,
-        seed=seed), train, test)
+        seed=seed)
 
 
 def fourier_features(df: DataFrame, width: int, gamma: float, dims: int = 512,
@@ -276,19 +325,16 @@ def fourier_features(df: DataFrame, width: int, gamma: float, dims: int = 512,
     return df.withColumn("rff", project("features"))
 
 
-def svm_predict(train: DataFrame, test: DataFrame, width: int, n_train: int,
-                c: float = 1.0, seed: int = SEED) -> DataFrame:
+def fit_svm(train: DataFrame, width: int, n_train: int, c: float = 1.0,
+            seed: int = SEED) -> FittedClassifier:
     """Gaussian-kernel SVM with gamma = 1/d and penalty C, on random Fourier
     features with one linear SVM per class against the rest."""
     from pyspark.ml.classification import LinearSVC, OneVsRest
-    gamma = 1.0 / max(1, width)
     svc = LinearSVC(regParam=1.0 / (c * max(1, n_train)), maxIter=100, standardization=False,
                     featuresCol="vec", labelCol="label", fitIntercept=True)
     # The per-class fits are independent, so they run side by side.
-    return fit_and_predict(
-        OneVsRest(classifier=svc, parallelism=len(RETURN_CLASSES)),
-        stored(fourier_features(train, width, gamma, seed=seed), "kernel_features"),
-        fourier_features(test, width, gamma, seed=seed), "rff").drop("rff")
+    return fit_classifier(OneVsRest(classifier=svc, parallelism=len(RETURN_CLASSES)), train,
+                          Kernel(width, 1.0 / max(1, width), seed))
 
 
 def majority_eval(mm: ModelMatrix) -> DataFrame:
@@ -302,19 +348,17 @@ def knn_eval(mm: ModelMatrix, k: int = 5, weights: str = "uniform", p: int = 2,
 
 
 def random_forest_eval(mm: ModelMatrix, seed: int = SEED) -> DataFrame:
-    return eval_row("random_forest", random_forest_predict(mm.train(), mm.test(), seed),
-                    mm.n_train, mm.n_test)
+    return classifier_eval(mm, forest_classifier(seed), "random_forest")
 
 
 def svm_eval(mm: ModelMatrix, seed: int = SEED) -> DataFrame:
-    width = len(mm.mins)
-    return eval_row("svm", svm_predict(mm.train(), mm.test(), width, mm.n_train, seed=seed),
-                    mm.n_train, mm.n_test)
+    fitted = fit_svm(mm.train(), len(mm.mins), mm.n_train, seed=seed)
+    return eval_row("svm", fitted.predict(mm.test()), mm.n_train, mm.n_test)
 
 
 def classifier_eval(mm: ModelMatrix, classifier, name: str) -> DataFrame:
     """Test scores of any Spark ML classifier on the shared split."""
-    return eval_row(name, fit_and_predict(classifier, mm.train(), mm.test()),
+    return eval_row(name, fit_classifier(classifier, mm.train()).predict(mm.test()),
                     mm.n_train, mm.n_test)
 
 
@@ -415,28 +459,76 @@ def compare_models(mm: ModelMatrix) -> DataFrame:
     return out
 
 
-# ------------------------------------------------------- stored k-NN model
+# ----------------------------------------------------------- stored models
+
+def refit_knn(mm: ModelMatrix, best: dict) -> FittedClassifier:
+    """The chosen k-NN setting fitted on all training rows."""
+    return fit_classifier(NearestNeighbours(**best), mm.train())
+
 
-def save_knn_model(spark: SparkSession, mm: ModelMatrix, best: dict, path: str) -> str:
-    """Write the sector list, scaling bounds, parameters and scaled training
-    rows under ``path``."""
-    params = spark.createDataFrame(
-        [(mm.sectors, [float(x) for x in mm.mins], [float(x) for x in mm.maxs],
-          best["k"], best["weights"], best["p"])],
-        "sectors array<string>, mins array<double>, maxs array<double>, "
-        "n_neighbors int, weights string, p int")
-    params.coalesce(1).write.mode("errorifexists").parquet(f"{path}/params")
-    mm.train().select("row_id", "adsh", LABEL, "features") \
-        .write.mode("errorifexists").parquet(f"{path}/train")
+def save_model(spark: SparkSession, mm: ModelMatrix, fitted: FittedClassifier, path: str) -> str:
+    """Write any fitted classifier with the sector list and scaling bounds that
+    its inputs need, under ``path``."""
+    bounds = spark.createDataFrame([(mm.sectors, [float(x) for x in mm.mins], [float(x) for x in mm.maxs])],
+                                   "sectors array<string>, mins array<double>, maxs array<double>")
+    bounds.coalesce(1).write.mode("errorifexists").parquet(f"{path}/inputs")
+    fitted.save(spark, f"{path}/classifier")
     return path
 
 
-def score_with_saved_knn(spark: SparkSession, path: str, features: DataFrame) -> DataFrame:
-    """Load a stored k-NN model and predict every finite feature row."""
-    p = spark.read.parquet(f"{path}/params").collect()[0]
-    train = spark.read.parquet(f"{path}/train")
+def score_with_saved_model(spark: SparkSession, path: str, features: DataFrame) -> DataFrame:
+    """Load a stored model and predict every finite feature row."""
+    inputs = spark.read.parquet(f"{path}/inputs").first()
     rows = finite_rows(features).select("adsh", LABEL, "sector", *FEATURE_COLUMNS)
-    scaled = scale(encode(rows, list(p["sectors"])), list(p["mins"]), list(p["maxs"]))
+    scaled = scale(encode(rows, list(inputs["sectors"])), list(inputs["mins"]), list(inputs["maxs"]))
     queries = seeded_rank(scaled, ["adsh"], SEED, out="row_id").checkpoint()
-    preds = knn_predict(train, queries, p["n_neighbors"], p["weights"], p["p"])
-    return preds.select("adsh", LABEL, "predicted_label")
+    return FittedClassifier.load(spark, f"{path}/classifier").predict(queries) \
+        .select("adsh", LABEL, "predicted_label")
+
+
+# -------------------------------------------------- search for any classifier
+
+def candidate_settings(classifier, settings: dict) -> str:
+    named = {getattr(param, "name", param): value for param, value in settings.items()}
+    return ", ".join([type(classifier).__name__, *(f"{k}={named[k]}" for k in sorted(named))])
+
+
+def cross_validate(classifier, settings: dict, folded: DataFrame, folds: int) -> DataFrame:
+    """Every row of ``folded`` predicted by a model that was fitted on the other
+    folds only."""
+    parts = []
+    for fold in range(folds):
+        held_out = F.col("fold") == fold
+        fitted = fit_classifier(classifier.copy(settings), folded.where(~held_out))
+        parts.append(fitted.predict(folded.where(held_out)).select(LABEL, "predicted_label"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def tune_classifier(mm: ModelMatrix, candidates: list[tuple], path: str, folds: int = 5,
+                    scoring: str = "accuracy", seed: int = SEED) -> DataFrame:
+    """Rank candidates, given as (Spark ML classifier, parameter map), by their
+    score pooled over all training rows; ``scoring`` is ``accuracy`` or
+    ``weighted_precision``.
+
+    The best one is fitted on all training rows and stored under ``path``.  The copy
+    read back from there gives the test scores.  Test rows play no part before.
+    """
+    spark = mm.frame.sparkSession
+    folded = stratified_folds(mm.train(), folds, seed).checkpoint()
+
+    def score(candidate: tuple) -> float:
+        preds = cross_validate(*candidate, folded, folds)
+        return metrics.scores(preds, LABEL, "predicted_label").first()[scoring]
+
+    with ThreadPool(CANDIDATES_AT_ONCE) as pool:
+        found = pool.map(inheritable_thread_target(spark)(score), candidates)
+    order = sorted(range(len(candidates)), key=lambda i: (-(found[i] or 0.0), i))
+    classifier, settings = candidates[order[0]]
+    save_model(spark, mm, fit_classifier(classifier.copy(settings), mm.train()), path)
+    best = FittedClassifier.load(spark, f"{path}/classifier").predict(mm.test())
+    tested = metrics.scores(best, LABEL, "predicted_label").first()
+    rows = [(i + 1, candidate_settings(*candidates[i]), found[i], rank,
+             *((tested["accuracy"], tested["weighted_precision"]) if rank == 1 else (None, None)))
+            for rank, i in enumerate(order, 1)]
+    return spark.createDataFrame(rows, "candidate int, settings string, cv_score double, rank int, "
+                                       "test_accuracy double, test_precision double")

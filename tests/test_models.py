@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterline import jobs
 from quarterline.operators import metrics, neighbours
+from quarterline.operators.nearest_classifier import NearestNeighbours
 from quarterline.operators.ranking import seeded_rank
 from quarterline.plans import models as M
 from quarterline.plans import models_sql as S
@@ -166,14 +167,49 @@ def test_majority_law(spark, matrix):
     assert r.n_test == math.ceil(0.25 * (r.n_train + r.n_test))
 
 
-def test_stored_model_scores_like_the_live_one(spark, sf001, matrix, tmp_path):
-    best = {"k": 7, "weights": "distance", "p": 1}
-    live = {r.adsh: r.predicted_label for r in
-            M.knn_predict(matrix.train(), matrix.test(), 7, "distance", 1).collect()}
-    path = M.save_knn_model(spark, matrix, best, str(tmp_path / "model"))
-    scored = M.score_with_saved_knn(spark, path, jobs.features(jobs._tables(spark, sf001)))
+@pytest.mark.parametrize("kind", ["knn", "forest", "svm"])
+def test_stored_model_scores_like_the_live_one(spark, sf001, matrix, tmp_path, kind):
+    if kind == "knn":
+        fitted = M.refit_knn(matrix, {"k": 7, "weights": "distance", "p": 1})
+        live = M.knn_predict(matrix.train(), matrix.test(), 7, "distance", 1)
+    elif kind == "forest":
+        fitted = M.fit_classifier(M.forest_classifier(trees=3), matrix.train())
+        live = fitted.predict(matrix.test())
+    else:
+        fitted = M.fit_svm(matrix.train(), len(matrix.mins), matrix.n_train)
+        live = fitted.predict(matrix.test())
+    path = M.save_model(spark, matrix, fitted, str(tmp_path / "model"))
+    scored = M.score_with_saved_model(spark.newSession(), path, jobs.features(jobs._tables(spark, sf001)))
     stored = {r.adsh: r.predicted_label for r in scored.collect()}
-    assert all(stored[a] == p for a, p in live.items())
+    assert all(stored[r.adsh] == r.predicted_label for r in live.collect())
+
+
+@pytest.mark.parametrize("scoring", ["accuracy", "weighted_precision"])
+def test_search_ranks_any_classifier(spark, tmp_path, scoring):
+    from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+    mm, regression, tree = _separated(spark), LogisticRegression(), DecisionTreeClassifier()
+    hopeless = (regression, {regression.regParam: 1e6, regression.elasticNetParam: 1.0})
+    candidates = [hopeless, (tree, {tree.maxDepth: 2}), (tree, {tree.maxDepth: 2}), (NearestNeighbours(k=3), {})]
+    rows = M.tune_classifier(mm, candidates, str(tmp_path / "best"), scoring=scoring).collect()
+    ranks = {r.candidate: r["rank"] for r in rows}
+    assert sorted(ranks.values()) == [1, 2, 3, 4] and ranks[1] == 4 and ranks[2] < ranks[3]
+    best = next(r for r in rows if r["rank"] == 1)
+    assert best.cv_score > 0.95 and best.test_accuracy > 0.95
+    assert all(r.test_accuracy is None for r in rows if r["rank"] > 1)
+    again = M.FittedClassifier.load(spark, str(tmp_path / "best/classifier")).predict(mm.test())
+    assert metrics.scores(again).first().accuracy == best.test_accuracy
+    assert "maxDepth=2" in {r.candidate: r.settings for r in rows}[2]
+
+
+def test_grid_search_matches_plain_cross_validation(spark, matrix):
+    grid = M.knn_grid_search(matrix.train(), ks=(5, 6), ps=(1,)).collect()
+    folded = M.stratified_folds(matrix.train()).collect()
+    for r in grid:
+        hits = sum(_brute_predict([(t.row_id, t.adsh, t.return_type, t.features) for t in folded if t.fold != q.fold],
+                                  q.features, r.n_neighbors, r.weights, r.p) == q.return_type for q in folded)
+        assert r.cv_accuracy == pytest.approx(hits / len(folded))
+    order = sorted(grid, key=lambda r: (-r.cv_accuracy, r.n_neighbors, r.p, r.weights != "uniform"))
+    assert [r["rank"] for r in order] == [1, 2, 3, 4]
 
 
 def test_neighbour_table_is_ordered_and_complete(matrix):
@@ -201,7 +237,8 @@ def test_models_beat_the_majority_on_separated_classes(spark):
 
 def test_forest_does_not_depend_on_partitions(matrix):
     def labels(train):
-        return {r.row_id: r.predicted_label for r in M.random_forest_predict(train, matrix.test()).collect()}
+        found = M.fit_classifier(M.forest_classifier(), train).predict(matrix.test())
+        return {r.row_id: r.predicted_label for r in found.collect()}
     assert labels(matrix.train()) == labels(matrix.train().repartition(7, "adsh"))
 
 
