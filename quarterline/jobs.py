@@ -40,16 +40,15 @@ def refreshed_prices(t: InputTables) -> DataFrame:
     return P.refresh_prices(P.clean_prices(t.prices), t.quotes)
 
 
-def stored_prices(t: InputTables) -> DataFrame:
-    """Refreshed prices, unsorted, written once to the shared folder: the
-    jobs below read them several times, and this way the history is scanned
-    and de-duplicated once per job rather than once per use."""
+def merged_prices(t: InputTables) -> DataFrame:
+    """Refreshed prices, unsorted.  They aren't stored: quarter ends need only a few
+    days of them and betas one pass, so reading the history again costs less."""
     history = P.clean_prices(t.prices)
-    return stored(P.merge_price_history(P.pull_new_quotes(history, t.quotes), history), "prices")
+    return P.merge_price_history(P.pull_new_quotes(history, t.quotes), history)
 
 
 def quarter_prices(t: InputTables, prices: DataFrame | None = None) -> DataFrame:
-    prices = stored_prices(t) if prices is None else prices
+    prices = merged_prices(t) if prices is None else prices
     return P.quarter_end_prices(prices, P.clean_securities(t.securities))
 
 
@@ -83,7 +82,7 @@ def price_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticker_quarter_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return P.ticker_quarter_coverage(stored_prices(_tables(spark, root)))
+    return P.ticker_quarter_coverage(merged_prices(_tables(spark, root)))
 
 
 def late_quote_report(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +136,7 @@ def recover_filing_figures(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ risk
 
 def betas(t: InputTables, prices: DataFrame | None = None) -> DataFrame:
-    prices = stored_prices(t) if prices is None else prices
+    prices = merged_prices(t) if prices is None else prices
     return R.beta_table(prices, t.market)
 
 
@@ -147,7 +146,7 @@ def beta_table(spark: SparkSession, root: str) -> DataFrame:
 
 def return_covariance(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return R.return_covariance(stored_prices(t), t.market)
+    return R.return_covariance(merged_prices(t), t.market)
 
 
 def beta_by_sector(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +162,7 @@ def predict_beta(spark: SparkSession, root: str) -> DataFrame:
 
 def panel(t: InputTables) -> DataFrame:
     """The 16-column panel over refreshed prices."""
-    prices = stored_prices(t)
+    prices = merged_prices(t)
     return D.build_dataset(FL.build_filings(t.filings, t.facts), quarter_prices(t, prices),
                            betas(t, prices))
 
@@ -201,7 +200,7 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_filings(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    prices = stored_prices(t)
+    prices = merged_prices(t)
     securities = P.clean_securities(t.securities)
     return D.unmatched_filings(FL.build_filings(t.filings, t.facts), securities,
                                P.quarter_end_prices(prices, securities),
@@ -232,12 +231,12 @@ def _candidate_ratios(t: InputTables, prices: DataFrame) -> DataFrame:
 
 def build_candidate_ratios(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return _candidate_ratios(t, stored_prices(t))
+    return _candidate_ratios(t, merged_prices(t))
 
 
 def feature_separation(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return separation(features(t), stored(_candidate_ratios(t, stored_prices(t)), "ratios"))
+    return separation(features(t), stored(_candidate_ratios(t, merged_prices(t)), "ratios"))
 
 
 # ------------------------------------------------------------- explore

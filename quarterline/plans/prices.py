@@ -74,6 +74,21 @@ def select_new_quotes(quotes: DataFrame, high_water: dt.date, known: DataFrame,
         "volume", "ticker")
 
 
+def by_quarter(prices: DataFrame) -> DataFrame:
+    """Prices with the ``quarter`` they are stored under."""
+    return prices.withColumn("quarter", quarter_end("date"))
+
+
+def stored_since(prices: DataFrame, day: dt.date) -> DataFrame:
+    """Rows of a table stored by quarter, dated ``day`` or later."""
+    return prices.where((F.col("quarter") >= F.lit(day)) & (F.col("date") >= F.lit(day)))
+
+
+def known_tickers(prices: DataFrame) -> DataFrame:
+    """Every ticker with one of its closes, null where it never had any."""
+    return prices.groupBy("ticker").agg(F.max("close").alias("close"))
+
+
 def merge_price_history(new: DataFrame, old: DataFrame) -> DataFrame:
     """Union of whole rows with exact repeats collapsed (nulls equal).
 

@@ -98,7 +98,7 @@ def return_covariance(prices: DataFrame, market: DataFrame,
                          cov.alias("cov_market"), var_t.alias("var_ticker"))
     quarters = calendar.select("period").distinct()
     quarter_list = quarters.agg(F.sort_array(F.collect_list("period"))).scalar()
-    listed = daily_closes(prices if tickers is None else tickers).select("ticker").distinct()
+    listed = (prices if tickers is None else tickers).where(F.col("close").isNotNull()).select("ticker").distinct()
     grid = listed.select("ticker", F.explode(quarter_list).alias("period"))
     variances = F.broadcast(market_variance(calendar))
     out = grid.join(stats, ["ticker", "period"], "left").join(variances, "period", "left")

@@ -12,9 +12,10 @@ the high-water date of the original history, so refreshing in steps gives
 the same prices as refreshing once.  A quarter is touched when a new filing
 reports it, or when new price rows fall in it or in the quarter after it;
 quarter-end prices, betas and panel rows are rebuilt for touched quarters only
-and every other row is kept as stored.  Each updated table is a new version
-that readers see only once complete, so a stop leaves the stored panel as it
-was or fully updated.
+and every other row is kept as stored.  Prices, quarter-end prices, betas and the
+panel have a folder for each quarter: a refresh reads and writes only the touched
+ones.  Readers see an updated table only once it is complete, so a stop leaves the
+stored panel as it was or fully updated.
 """
 
 from __future__ import annotations
@@ -61,8 +62,9 @@ def refresh_stored_prices(store: TableStore, prices: DataFrame, quotes: DataFram
     ``prices`` where none is stored yet.  The refreshed table replaces the
     stored one once it is complete; running again changes nothing."""
     history = store.read("prices") if store.exists("prices") else P.clean_prices(prices)
-    store.write("prices", P.refresh_prices(history, quotes, as_of))
-    return P.sort_prices(store.read("prices"))
+    merged = P.merge_price_history(P.pull_new_quotes(history, quotes, as_of), history)
+    store.write_quarters("prices", P.by_quarter(merged), "quarter")
+    return P.sort_prices(store.read("prices").drop("quarter"))
 
 
 def build_dataset_stages(tables, store: TableStore, tags=None) -> DataFrame:
@@ -75,14 +77,16 @@ def build_dataset_stages(tables, store: TableStore, tags=None) -> DataFrame:
     store.write("securities", P.clean_securities(tables.securities))
     history = P.clean_prices(tables.prices)
     store.write("high_water", P.latest_date(history))
-    store.write("prices", P.refresh_prices(history, tables.quotes))
+    merged = P.merge_price_history(P.pull_new_quotes(history, tables.quotes), history)
+    store.write_quarters("prices", P.by_quarter(merged), "quarter")
     prices = store.read("prices")
+    store.write("tickers", P.known_tickers(prices))
     securities = store.read("securities")
-    store.write("quarter_prices", P.quarter_end_prices(prices, securities))
-    store.write("betas", R.beta_table(prices, tables.market))
+    store.write_quarters("quarter_prices", P.quarter_end_prices(prices, securities), "period")
+    store.write_quarters("betas", R.beta_table(prices, tables.market), "period")
     panel = D.build_dataset(store.read("merged_filings"), store.read("quarter_prices"),
                             store.read("betas"))
-    store.write("panel", panel)
+    store.write_quarters("panel", panel, "period")
     result = store.read("panel")
     store.write("panel_csv", result, fmt="csv", header=True, escape='"')
     return result
@@ -116,19 +120,16 @@ def refresh_dataset_stages(store: TableStore, filings: DataFrame, facts: DataFra
                       if r[0] is not None}
 
     high_water = store.read("high_water").collect()[0][0]
-    prices = store.read("prices")
-    known = prices.select("ticker").distinct()
-    fresh = P.select_new_quotes(quotes, high_water, known).distinct()
-    recent = prices.where(F.col("date") >= F.lit(high_water))
+    prices, tickers = store.read("prices"), store.read("tickers")
+    fresh = P.select_new_quotes(quotes, high_water, tickers.select("ticker")).distinct()
+    recent = P.stored_since(prices, high_water)
     new_rows = fresh.join(recent, [fresh[c].eqNullSafe(recent[c]) for c in P.PRICE_COLUMNS],
                           "left_anti")
     store.write("new_prices", new_rows)
     new_rows = store.read("new_prices")
     price_quarters = {r[0] for r in new_rows.select(quarter_end("date")).distinct().collect()}
-
-    closed = prices.where(F.col("close").isNotNull()).select("ticker").distinct()
     first_close = not new_rows.where(F.col("close").isNotNull()).select("ticker") \
-        .join(closed, "ticker", "left_anti").isEmpty()
+        .join(tickers.where(F.col("close").isNotNull()), "ticker", "left_anti").isEmpty()
 
     pending = store.read("pending").collect() if store.exists("pending") else []
     filed_quarters |= {r["quarter"] for r in pending if r["kind"] == "filed"}
@@ -143,39 +144,31 @@ def refresh_dataset_stages(store: TableStore, filings: DataFrame, facts: DataFra
     store.write("merged_filings", FL.join_filings(store.read("submissions"),
                                                   store.read("wide_facts"), tags))
     if price_quarters:
-        store.write("prices", P.sort_prices(prices.unionByName(new_rows)))
+        store.write_quarters("prices", P.by_quarter(new_rows), "quarter", append=True)
     prices = store.read("prices")
-    securities = store.read("securities")
+    if first_close:
+        store.write("tickers", P.known_tickers(prices))
 
     touched_prices = sorted(price_quarters | {shift_quarter(q, -1) for q in price_quarters})
     if touched_prices:
         window = sorted(set(touched_prices) | {shift_quarter(q, 1) for q in touched_prices})
-        rebuilt = P.quarter_end_prices(prices.where(quarter_end("date").isin(*window)),
-                                       securities).where(F.col("period").isin(*touched_prices))
-        kept = store.read("quarter_prices").where(~F.col("period").isin(*touched_prices))
-        store.write("quarter_prices", kept.unionByName(rebuilt))
+        rebuilt = P.quarter_end_prices(prices.where(F.col("quarter").isin(*window)), store.read("securities"))
+        store.write_quarters("quarter_prices", rebuilt.where(F.col("period").isin(*touched_prices)), "period",
+                             touched_prices)
         beta_quarters = sorted(price_quarters)
         if first_close:
             # A ticker's first close adds it to every quarter's betas.
-            store.write("betas", R.beta_table(prices, market))
+            store.write_quarters("betas", R.beta_table(prices, market), "period")
         else:
-            rebuilt = R.beta_table(prices.where(quarter_end("date").isin(*beta_quarters)),
-                                   market, tickers=prices)
-            kept = store.read("betas").where(~F.col("period").isin(*beta_quarters))
-            store.write("betas", kept.unionByName(rebuilt))
-
-    touched = sorted(filed_quarters | set(touched_prices))
-    if first_close:
-        touched = None
-    if touched is None:
-        store.write("panel", D.build_dataset(store.read("merged_filings"),
-                                             store.read("quarter_prices"), store.read("betas")))
-    elif touched:
-        in_touched = F.col("period").isin(*touched)
-        rebuilt = D.build_dataset(store.read("merged_filings").where(in_touched),
-                                  store.read("quarter_prices").where(in_touched),
-                                  store.read("betas").where(in_touched))
-        kept = store.read("panel").where(~in_touched)
-        store.write("panel", kept.unionByName(rebuilt))
+            rebuilt = R.beta_table(prices.where(F.col("quarter").isin(*beta_quarters)), market,
+                                   tickers=store.read("tickers"))
+            store.write_quarters("betas", rebuilt, "period", beta_quarters)
+
+    touched = None if first_close else sorted(filed_quarters | set(touched_prices))
+    if touched is None or touched:
+        parts = [store.read(name) for name in ("merged_filings", "quarter_prices", "betas")]
+        if touched is not None:
+            parts = [df.where(F.col("period").isin(*touched)) for df in parts]
+        store.write_quarters("panel", D.build_dataset(*parts), "period", touched)
     store.write("pending", store.spark.createDataFrame([], PENDING_SCHEMA))
     return store.read("panel")

@@ -5,16 +5,25 @@ Spark has committed that folder is a one-row record appended to
 ``<root>/<name>/_versions``.  Readers take the newest recorded version, so an
 interrupted write is never seen and a rerun simply records a newer version.
 Nothing is deleted: older versions stay readable until an operator prunes them.
+
+A table by quarter has one folder for each quarter, and its record names them all.
+An update writes only the quarters it touches and then a record that takes the other
+folders over.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+RECORD = "version string, path string, format string, schema string, quarters map<string, array<string>>"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableStore:
@@ -25,26 +34,49 @@ class TableStore:
     def _versions_path(self, name: str) -> str:
         return f"{self.root}/{name}/_versions"
 
+    def _new_version(self, name: str) -> tuple[str, str]:
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return version, f"{self.root}/{name}/v={version}"
+
+    def _record(self, name: str, *values) -> None:
+        record = self.spark.createDataFrame([values], RECORD)
+        record.coalesce(1).write.mode("append").json(self._versions_path(name))
+
     def write(self, name: str, df: DataFrame, fmt: str = "parquet",
               **options) -> str:
         """Write ``df`` as the new version of ``name`` and return its path."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{name}/v={version}"
+        version, path = self._new_version(name)
         writer = df.write.mode("errorifexists").format(fmt)
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.save(path)
-        record = self.spark.createDataFrame(
-            [(version, path, fmt)], "version string, path string, format string")
-        record.coalesce(1).write.mode("append").json(self._versions_path(name))
+        self._record(name, version, path, fmt, None, None)
+        return path
+
+    def write_quarters(self, name: str, df: DataFrame, column: str, touched: list | None = None,
+                       append: bool = False) -> str:
+        """Write ``df`` in one folder for each value of ``column``.
+
+        With ``touched``, only the rows of these quarters are replaced, by nothing
+        where ``df`` has none; with ``append``, rows are added; else ``df`` is the
+        whole table.
+        """
+        version, path = self._new_version(name)
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path).select(column).distinct().collect()
+        before = (self.latest(name) or {}).get("quarters") or {} if append or touched is not None else {}
+        quarters = {q: list(folders) for q, folders in before.items()
+                    if append or q not in {str(t) for t in touched}}
+        for (value,) in written:
+            folder = NULL_FOLDER if value is None else str(value)
+            quarters.setdefault(folder, []).append(f"{path}/{column}={folder}")
+        self._record(name, version, path, "parquet", df.schema.json(), quarters)
         return path
 
     def latest(self, name: str) -> dict | None:
         """The newest committed version of ``name``, or None."""
         try:
-            versions = self.spark.read.schema(
-                "version string, path string, format string").json(
-                    self._versions_path(name))
+            versions = self.spark.read.schema(RECORD).json(self._versions_path(name))
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return None
@@ -60,6 +92,13 @@ class TableStore:
         found = self.latest(name)
         if found is None:
             raise FileNotFoundError(f"no committed version of {name} in {self.root}")
+        if found["quarters"] is not None:
+            columns = T.StructType.fromJson(json.loads(found["schema"]))
+            folders = [f for quarter in found["quarters"].values() for f in quarter]
+            if not folders:
+                return self.spark.createDataFrame([], columns)
+            return self.spark.read.schema(columns).option("basePath", f"{self.root}/{name}") \
+                .parquet(*folders).select(columns.names)
         reader = self.spark.read.format(found["format"])
         if schema is not None:
             reader = reader.schema(schema)

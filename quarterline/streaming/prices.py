@@ -7,12 +7,12 @@ through ``foreachBatch``:
 1. Its quotes are selected and rounded as in the batch refresh (tickers known
    to the history, dated from the history's newest date at the start through
    ``as_of``), made distinct, and rows already in the price table are dropped.
-   The survivors are written to the table's folder ``batch_id=<id>``,
-   replacing that folder, so a replayed batch writes the same rows once.  The
+   The survivors are written to the table's folder ``batch_id=<id>``, by
+   quarter, replacing that folder, so a replayed batch writes the same rows once.  The
    duplicate test ignores the batch's own folder, so a replay after a crash
    between the write and the commit finds its rows again.
-2. The quarters the new rows touch are rebuilt from the price table and
-   swapped into the derived tables as a new version (see
+2. The quarters the new rows touch are rebuilt from these quarters of the price
+   table and replace their folders in the derived tables (see
    :class:`quarterline.sources.TableStore`): quarter-end prices for the touched
    quarters and the ones before them (whose next-quarter price may change),
    betas for the touched quarters (each quarter's beta uses only its own
@@ -38,6 +38,8 @@ from quarterline.sources.store import TableStore
 
 QUOTE_SCHEMA = ("ticker string, date date, open double, high double, low double, "
                 "close double, volume bigint, received_at timestamp")
+STORED_SCHEMA = ("date date, open double, high double, low double, close double, volume bigint, "
+                 "ticker string, batch_id bigint, quarter date")
 HISTORY_BATCH = -1
 
 
@@ -78,74 +80,81 @@ class PriceStream:
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.prices_dir}/batch_id={batch_id}"
 
-    def prices(self, without_batch: int | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.prices_dir)
+    def stored_prices(self, without_batch: int | None = None) -> DataFrame:
+        """The price table with its ``quarter``, by which it is stored."""
+        df = self.spark.read.schema(STORED_SCHEMA).parquet(self.prices_dir)
         if without_batch is not None:
             df = df.where(F.col("batch_id") != F.lit(without_batch))
-        return df.select(*P.PRICE_COLUMNS)
+        return df.drop("batch_id")
+
+    def prices(self) -> DataFrame:
+        return self.stored_prices().select(*P.PRICE_COLUMNS)
+
+    def _batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(STORED_SCHEMA).option("basePath", self.prices_dir) \
+            .parquet(self._batch_dir(batch_id)).select(*P.PRICE_COLUMNS)
+
+    def _write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        P.by_quarter(rows.select(*P.PRICE_COLUMNS)).write.mode("overwrite").partitionBy("quarter") \
+            .parquet(self._batch_dir(batch_id))
+        return self._batch(batch_id)
 
     def history(self) -> DataFrame:
-        return self.spark.read.parquet(self._batch_dir(HISTORY_BATCH)).select(*P.PRICE_COLUMNS)
+        return self._batch(HISTORY_BATCH)
 
     def start(self, history: DataFrame, securities: DataFrame | None = None,
               market: DataFrame | None = None) -> None:
         """Store the history, exact repeats collapsed, and the derived tables
         over it, unless a previous run already did."""
         if not _exists(self.spark, f"{self._batch_dir(HISTORY_BATCH)}/_SUCCESS"):
-            (history.select(*P.PRICE_COLUMNS).distinct().sortWithinPartitions("date")
-             .write.mode("overwrite").parquet(self._batch_dir(HISTORY_BATCH)))
+            self._write_batch(history.select(*P.PRICE_COLUMNS).distinct(), HISTORY_BATCH)
         self.securities, self.market = securities, market
+        if not self.store.exists("tickers"):
+            self.store.write("tickers", P.known_tickers(self.history()))
         if "quarter_end_prices" in self.derive and not self.store.exists("quarter_end_prices"):
-            self.store.write("quarter_end_prices", P.quarter_end_prices(self.history(), securities))
+            self.store.write_quarters("quarter_end_prices", P.quarter_end_prices(self.history(), securities), "period")
         if "beta_table" in self.derive and not self.store.exists("beta_table"):
-            self.store.write("beta_table", R.beta_table(self.history(), market))
-        hist = self.history()
-        self.high_water = P.latest_date(hist).first()[0]
-        self.known = hist.select("ticker").distinct().checkpoint()
+            self.store.write_quarters("beta_table", R.beta_table(self.history(), market), "period")
+        self.high_water = P.latest_date(self.history()).first()[0]
 
     # ------------------------------------------------------------ batches
 
     def apply(self, quotes: DataFrame, batch_id: int) -> None:
         """Add one batch of quotes and revise the derived tables."""
-        fresh = P.select_new_quotes(quotes, self.high_water, self.known, self.as_of).distinct()
-        stored = self.prices(without_batch=batch_id).where(
-            F.col("date") >= F.lit(self.high_water))
+        known = self.store.read("tickers").select("ticker")
+        fresh = P.select_new_quotes(quotes, self.high_water, known, self.as_of).distinct()
+        stored = P.stored_since(self.stored_prices(without_batch=batch_id), self.high_water)
         new = fresh.join(stored, [fresh[c].eqNullSafe(stored[c]) for c in P.PRICE_COLUMNS],
                          "left_anti")
-        new.write.mode("overwrite").parquet(self._batch_dir(batch_id))
-        added = self.spark.read.parquet(self._batch_dir(batch_id))
+        added = self._write_batch(new, batch_id)
         touched = [r[0] for r in added.select(quarter_end("date").alias("q")).distinct().collect()]
         if not touched:
             return
         if "quarter_end_prices" in self.derive:
             self._revise_quarter_prices(touched)
         if "beta_table" in self.derive:
-            self._revise_betas(added, batch_id, touched)
+            self._revise_betas(added, touched)
 
     def _revise_quarter_prices(self, touched: list[dt.date]) -> None:
-        prev = [shift_quarter(q, -1) for q in touched]
-        rebuild = sorted(set(touched) | set(prev))
-        nxt = [shift_quarter(q, 1) for q in rebuild]
-        window = sorted(set(rebuild) | set(nxt))
-        prices = self.prices().where(quarter_end("date").isin(*window))
+        rebuild = sorted(set(touched) | {shift_quarter(q, -1) for q in touched})
+        window = sorted(set(rebuild) | {shift_quarter(q, 1) for q in rebuild})
+        prices = self.stored_prices().where(F.col("quarter").isin(*window))
         rebuilt = P.quarter_end_prices(prices, self.securities).where(
             F.col("period").isin(*rebuild))
-        old = self.store.read("quarter_end_prices").where(~F.col("period").isin(*rebuild))
-        self.store.write("quarter_end_prices", old.unionByName(rebuilt))
-
-    def _revise_betas(self, added: DataFrame, batch_id: int, touched: list[dt.date]) -> None:
-        before = self.prices(without_batch=batch_id).where(F.col("close").isNotNull()) \
-            .select("ticker").distinct()
-        first_close = added.where(F.col("close").isNotNull()).select("ticker").distinct() \
-            .join(before, "ticker", "left_anti")
-        prices = self.prices()
+        self.store.write_quarters("quarter_end_prices", rebuilt, "period", rebuild)
+
+    def _revise_betas(self, added: DataFrame, touched: list[dt.date]) -> None:
+        tickers = self.store.read("tickers")
+        first_close = added.where(F.col("close").isNotNull()).select("ticker") \
+            .join(tickers.where(F.col("close").isNotNull()), "ticker", "left_anti")
         if first_close.isEmpty():
-            rebuilt = R.beta_table(prices.where(quarter_end("date").isin(*touched)), self.market,
-                                   tickers=prices)
-            old = self.store.read("beta_table").where(~F.col("period").isin(*touched))
-            self.store.write("beta_table", old.unionByName(rebuilt))
+            prices = self.stored_prices().where(F.col("quarter").isin(*touched))
+            self.store.write_quarters("beta_table", R.beta_table(prices, self.market, tickers=tickers),
+                                      "period", touched)
         else:
-            self.store.write("beta_table", R.beta_table(prices, self.market))
+            self.store.write_quarters("beta_table", R.beta_table(self.prices(), self.market), "period")
+            # Only now: a replay after a stop must find the first close again.
+            self.store.write("tickers", P.known_tickers(self.prices()))
 
     # ------------------------------------------------------------ running
 

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quarterline.plans import prices as P
 from quarterline.plans.staged import build_dataset_stages, refresh_dataset_stages
 from quarterline.sources import InputTables, TableStore
 
@@ -17,8 +18,13 @@ class StoppingStore(TableStore):
 
     stop_after = None
 
-    def write(self, name, df, *args, **options):
-        path = super().write(name, df, *args, **options)
+    def write(self, name, *args, **options):
+        return self._stop(name, super().write(name, *args, **options))
+
+    def write_quarters(self, name, *args, **options):
+        return self._stop(name, super().write_quarters(name, *args, **options))
+
+    def _stop(self, name, path):
         if name == self.stop_after:
             raise Stopped(name)
         return path
@@ -68,3 +74,22 @@ def test_archive_redelivered_in_one_table_keeps_the_other(spark, tables, tmp_pat
         panel = refresh_dataset_stages(store, tables.filings.where(filings), tables.facts.where(facts),
                                        tables.quotes.where(none), tables.market)
         assert _rows(panel) == full
+
+
+def test_refresh_writes_only_touched_quarters(spark, tables, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    full = build_dataset_stages(tables, store)
+    before = {name: store.latest(name)["quarters"] for name in ("panel", "prices", "betas")}
+    late = dt.datetime(2019, 1, 1)
+    ticker = full.where("period = '2018-09-30'").first()["ticker"]
+    quote = spark.createDataFrame([(ticker, dt.date(2018, 12, 28), 1.0, 1.0, 1.0, 1.0, 5, late)], tables.quotes.schema)
+    none = F.lit(False)
+    refresh_dataset_stages(store, tables.filings.where(none), tables.facts.where(none), quote, tables.market)
+    after = {name: store.latest(name)["quarters"] for name in before}
+    changed = {name: {q for q in before[name] | after[name] if before[name].get(q) != after[name].get(q)}
+               for name in before}
+    assert changed["prices"] == changed["betas"] == {"2018-12-31"}
+    assert changed["panel"] <= {"2018-09-30", "2018-12-31"}
+    assert set(before["prices"]["2018-12-31"]) < set(after["prices"]["2018-12-31"])
+    plan = P.stored_since(store.read("prices"), dt.date(2018, 10, 1))._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(quarter" in plan
