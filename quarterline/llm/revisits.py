@@ -60,6 +60,8 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     ``resolution`` is ``resolved``, ``changed`` (the validators differ) or
     ``missing`` (no earlier full response, or no URL or time); only resolved
     revisits get a body.  Of responses at the same time the largest id counts.
+    Where responses repeat a record id, the greatest body counts; repeated revisits
+    each give a row.
     """
     kind, full = F.col("record_type"), (F.col("record_type") == "response") & (F.col("status") == 200)
     light = records.where(full | (kind == "revisit")).select(
@@ -86,6 +88,10 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
         "record_id", "url", "fetched_at", F.col("found")["record_id"].alias("refers_to"), "resolution",
         F.when(F.col("resolution") == "resolved", merged).otherwise(fresh).alias("headers"),
         F.when(F.col("resolution") == "resolved", F.col("found")["record_id"]).alias("body_of"))
-    bodies = records.where(full).select(F.col("record_id").alias("body_of"), "body") \
-        .groupBy("body_of").agg(F.max("body").alias("body"))
-    return matched.join(bodies, "body_of", "left").drop("body_of")
+    # Revisits without a body would all share the null key; a second key, always 0
+    # for bodies, deals them out.
+    own = F.xxhash64("record_id")
+    matched = matched.withColumn("spread", F.when(F.col("body_of").isNull(), own).otherwise(0))
+    bodies = records.where(full).select(F.col("record_id").alias("body_of"), "body", F.pmod(own, F.lit(1)).alias("spread")) \
+        .groupBy("body_of", "spread").agg(F.max("body").alias("body"))
+    return matched.join(bodies, ["body_of", "spread"], "left").drop("body_of", "spread")
