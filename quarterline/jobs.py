@@ -26,6 +26,7 @@ from quarterline.plans import models as M
 from quarterline.plans.candidates import (
     CANDIDATE_TAGS, FURTHER_TAGS, candidate_ratios, feature_separation as separation)
 from quarterline.plans.recovery import recover_figures
+from quarterline.plans.staged import build_dataset_stages, refresh_stored_prices, store_merged_filings
 from quarterline.session import run_dir, stored
 from quarterline.sources import InputTables, TableStore
 
@@ -60,8 +61,13 @@ def clean_prices(spark: SparkSession, root: str) -> DataFrame:
     return P.clean_prices(_tables(spark, root).prices)
 
 
-def refresh_prices(spark: SparkSession, root: str) -> DataFrame:
-    return refreshed_prices(_tables(spark, root))
+def refresh_prices(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Add the new quotes to the price table stored in ``store_dir``, or to the
+    cleaned history where none is stored yet, and return the stored result.  By
+    default the table goes to a fresh folder under the shared one."""
+    t = _tables(spark, root)
+    store = TableStore(spark, store_dir or run_dir(spark, "refresh_prices"))
+    return refresh_stored_prices(store, t.prices, t.quotes)
 
 
 def quarter_end_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -100,9 +106,12 @@ def clean_facts(spark: SparkSession, root: str) -> DataFrame:
     return FL.clean_facts(_tables(spark, root).facts)
 
 
-def build_filings(spark: SparkSession, root: str) -> DataFrame:
+def build_filings(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Merge all archives and return the stored result, which replaces the merged
+    table in ``store_dir``; by default it goes to a fresh folder."""
     t = _tables(spark, root)
-    return FL.build_filings(t.filings, t.facts)
+    store = TableStore(spark, store_dir or run_dir(spark, "build_filings"))
+    return store_merged_filings(store, t.filings, t.facts)
 
 
 def dropped_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +194,6 @@ def build_dataset(spark: SparkSession, root: str, store_dir: str | None = None)
     """Run every stage in order, store each and return the stored panel.  The
     stages replace those in ``store_dir``; by default they go to a fresh folder
     under the shared one."""
-    from quarterline.plans.staged import build_dataset_stages
     store = TableStore(spark, store_dir or run_dir(spark, "build_dataset"))
     return build_dataset_stages(_tables(spark, root), store)
 

@@ -9,7 +9,10 @@ a stored table; the ``approx_*`` variants use a sketch in one pass instead.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -153,16 +156,38 @@ def column_ranges(df: DataFrame, cols: list[str]) -> dict[str, Column]:
                             *[F.max(c).alias(f"{c}__hi") for c in cols]).first())
 
 
+def _kernel_sums(rows: DataFrame, cols: list[str], classes: list, points: int) -> DataFrame:
+    """Gaussian kernels of each partition's values, added up at the grid points of
+    their column and class."""
+    shapes = [(r[0], r[1], r["h"], np.linspace(r["lo"], r["hi"], points)) for r in classes if r["h"] is not None]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(shapes), points))
+        for batch in batches:
+            labels = np.array(batch.column(0).to_pylist(), object)
+            values = {c: batch.column(1 + i).cast(pa.float64()).to_numpy(zero_copy_only=False)
+                      for i, c in enumerate(cols)}
+            for i, (variable, label, h, grid) in enumerate(shapes):
+                x = values[variable][labels == label]
+                x = x[~np.isnan(x)]
+                totals[i] += np.exp(-0.5 * ((grid[:, None] - x) / h) ** 2).sum(1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat([s[k] for s in shapes], points).tolist(), pa.string()) for k in (0, 1)]
+            + [pa.array(np.tile(np.arange(points, dtype=np.int32), len(shapes))),
+               pa.array(totals.ravel() / math.sqrt(2 * math.pi))], names=["variable", "label", "grid_index", "k"])
+
+    return rows.mapInArrow(add_up, "variable string, label string, grid_index int, k double")
+
+
 def class_density(df: DataFrame, cols: list[str], label: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density of each column per class on an even grid.
 
     The grid runs from the column's minimum to its maximum over the whole
     input.  Bandwidth is the class's sample std times n^(-1/5); classes with
-    fewer than two values or no spread get null densities.  Repeated values
-    are combined first, then each distinct value meets each grid point.
+    fewer than two values or no spread get null densities.  Each partition adds
+    up its own kernel sums, one per class, column and grid point.
     """
     long = melt(df, [label], cols).where(F.col("value").isNotNull())
-    weighted = long.groupBy("variable", label, "value").agg(F.count(F.lit(1)).alias("w"))
     ranges = long.groupBy("variable").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     classes = long.groupBy("variable", label).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"))
@@ -170,16 +195,11 @@ def class_density(df: DataFrame, cols: list[str], label: str, points: int = 100)
         "h", F.when((F.col("n") >= 2) & (F.col("s") > 0),
                     F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
     # One row per (column, class): bounded by the column and class counts.
-    small = F.broadcast(classes.select("variable", label, "n", "h", "lo", "hi"))
+    small = F.broadcast(classes.select("variable", label, "n", "h", "lo", "hi").checkpoint())
     step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
     grid_index = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
-    terms = (weighted.join(small, ["variable", label]).where(F.col("h").isNotNull())
-             .select("variable", label, "value", "w", "h", "n", "lo", "hi", grid_index)
-             .withColumn("x", F.col("lo") + F.col("grid_index") * step))
-    z = (F.col("x") - F.col("value")) / F.col("h")
-    kernel = F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi))
-    sums = terms.groupBy("variable", label, "grid_index").agg(
-        F.sum(F.col("w") * kernel).alias("_k"))
+    sums = _kernel_sums(df.select(F.col(label).alias("label"), *cols), cols, small.collect(), points) \
+        .groupBy("variable", F.col("label").alias(label), "grid_index").agg(F.sum("k").alias("_k"))
     grid = small.select("variable", label, "n", "h", "lo", "hi", grid_index) \
         .withColumn("x", F.col("lo") + F.col("grid_index") * step)
     out = grid.join(sums, ["variable", label, "grid_index"], "left")

@@ -48,14 +48,18 @@ def scan_filing_archives(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     return member("sub.tsv", "filings"), facts.withColumn("value", F.col("value").cast("double"))
 
 
-def merge_filing_archives(folder: str, store: TableStore, tags=None) -> DataFrame:
-    """Clean and merge a folder of quarterly archives; the result replaces the
-    stored ``merged_filings`` once it is complete."""
-    filings, facts = scan_filing_archives(store.spark, folder)
+def store_merged_filings(store: TableStore, filings: DataFrame, facts: DataFrame, tags=None) -> DataFrame:
+    """Clean and merge the archives in two tables; the result replaces the stored
+    ``merged_filings`` once it is complete."""
     store.write("merged_filings", FL.build_filings(filings, facts, tags))
     return store.read("merged_filings")
 
 
+def merge_filing_archives(folder: str, store: TableStore, tags=None) -> DataFrame:
+    """The same from a folder of quarterly zip archives."""
+    return store_merged_filings(store, *scan_filing_archives(store.spark, folder), tags)
+
+
 def refresh_stored_prices(store: TableStore, prices: DataFrame, quotes: DataFrame,
                           as_of: dt.date = P.REFRESH_AS_OF) -> DataFrame:
     """Add new quotes to the stored price table, or to the cleaned history
