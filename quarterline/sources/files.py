@@ -2,8 +2,7 @@
 
 Spark's CSV reader binds a partial schema by position, so every reader here
 reads strings by header name and casts afterwards.  Zip archives are opened on
-the executors: the folder listing is distributed with the ``binaryFile``
-source selecting only the path, and each task streams the members it needs.
+the executors, one task for each, through a data source of their own.
 """
 
 from __future__ import annotations
@@ -11,14 +10,18 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
 # First bytes of a zip archive: with and without members.
 ZIP_MARKS = (b"PK\x03\x04", b"PK\x05\x06")
+PIECE_CHARACTERS = 8 << 20
 
 
 def scan_csv(spark: SparkSession, path: str, columns: dict[str, str],
@@ -49,53 +52,72 @@ def _archive_name(path: str) -> str:
     return stem[:-4] if stem.lower().endswith(".zip") else stem
 
 
-def scan_zip_members(spark: SparkSession, folder: str, member: str,
-                     columns: list[str], sep: str = "\t",
-                     chunk_rows: int = 200_000) -> DataFrame:
-    """Rows of one named member of every zip archive in ``folder``.
-
-    Files of any length that are not zip archives are skipped; an archive
-    without ``member`` (its exact path) fails the job.  Every row is tagged with
-    ``archive``, the archive's file name without ``.zip``.  All values are
-    read as text; callers cast them.  Parallelism is one task per archive and
-    each task yields bounded chunks, so no archive is held in memory whole.
+@dataclass
+class ArchivePartition(InputPartition):
+    path: str
+
+
+class ZipMembers(DataSource):
+    """``spark.read.format("zip_members")``: rows of one named member of every zip
+    archive in a folder, one partition per archive.
+
+    Options: ``member`` (its exact path) and ``sep``.  The schema is given by the
+    caller: text columns by header name, and ``archive`` for the archive's file name
+    without ``.zip``.  Files of any length that are not zip archives are skipped; an
+    archive without the member fails the job.  A task holds one piece of the member
+    at a time.
     """
-    schema = StructType([StructField(c, StringType()) for c in columns]
-                        + [StructField("archive", StringType())])
-    paths = (spark.read.format("binaryFile").load(folder).select("path")
-             .repartition(F.col("path")))
-
-    def open_path(path: str):
-        from pyarrow import fs
-        filesystem, inner = fs.FileSystem.from_uri(path)
-        return filesystem.open_input_file(inner)
-
-    def read_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path in batch["path"]:
-                with open_path(path) as handle:
-                    if handle.read(4) not in ZIP_MARKS:
-                        continue
-                    handle.seek(0)
-                    with zipfile.ZipFile(handle) as archive:
-                        if member not in archive.namelist():
-                            raise FileNotFoundError(f"{path} has no member {member}")
-                        with archive.open(member) as raw:
-                            reader = pd.read_csv(
-                                io.TextIOWrapper(raw, encoding="utf-8", errors="replace"),
-                                sep=sep, dtype=str, usecols=lambda c: c in columns,
-                                keep_default_na=False, na_values=[""],
-                                chunksize=chunk_rows, quoting=3)
-                            for chunk in reader:
-                                for c in columns:
-                                    if c not in chunk.columns:
-                                        chunk[c] = None
-                                chunk = chunk[columns].astype(object)
-                                chunk = chunk.where(chunk.notna(), None)
-                                chunk["archive"] = _archive_name(path)
-                                yield chunk
-
-    return paths.mapInPandas(read_archives, schema)
+
+    @classmethod
+    def name(cls) -> str:
+        return "zip_members"
+
+    def reader(self, schema: StructType) -> ZipMemberReader:
+        return ZipMemberReader(schema, self.options)
+
+
+class ZipMemberReader(DataSourceReader):
+    def __init__(self, schema: StructType, options: dict[str, str]):
+        self.names = schema.names
+        self.folder, self.member = options["path"], options["member"]
+        self.sep = options.get("sep", "\t")
+
+    def partitions(self) -> list[ArchivePartition]:
+        filesystem, inner = fs.FileSystem.from_uri(self.folder)
+        found = filesystem.get_file_info(fs.FileSelector(inner))
+        return [ArchivePartition(f.path) for f in found if f.type == fs.FileType.File]
+
+    def read(self, partition: ArchivePartition) -> Iterator[pa.RecordBatch]:
+        filesystem, _ = fs.FileSystem.from_uri(self.folder)
+        with filesystem.open_input_file(partition.path) as handle:
+            if handle.read(4) not in ZIP_MARKS:
+                return
+            handle.seek(0)
+            with zipfile.ZipFile(handle) as archive:
+                if self.member not in archive.namelist():
+                    raise FileNotFoundError(f"{partition.path} has no member {self.member}")
+                with archive.open(self.member) as raw:
+                    yield from self._batches(raw, _archive_name(partition.path))
+
+    def _batches(self, raw, archive: str) -> Iterator[pa.RecordBatch]:
+        header = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+        columns = header.readline().rstrip("\r\n").split(self.sep)
+        places = [columns.index(n) if n in columns else None for n in self.names]
+        while lines := header.readlines(PIECE_CHARACTERS):
+            rows = [line.rstrip("\r\n").split(self.sep) for line in lines if line.strip("\r\n")]
+            values = [[archive] * len(rows) if name == "archive" else
+                      [row[at] or None if at is not None and at < len(row) else None for row in rows]
+                      for name, at in zip(self.names, places)]
+            yield pa.RecordBatch.from_arrays([pa.array(v, pa.string()) for v in values], names=self.names)
+
+
+def scan_zip_members(spark: SparkSession, folder: str, member: str,
+                     columns: list[str], sep: str = "\t") -> DataFrame:
+    """Text ``columns`` and ``archive`` of a member of every archive in ``folder``."""
+    spark.dataSource.register(ZipMembers)
+    schema = StructType([StructField(c, StringType()) for c in [*columns, "archive"]])
+    return spark.read.format("zip_members").schema(schema).option("member", member).option("sep", sep) \
+        .load(folder)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
