@@ -22,14 +22,11 @@ from quarterline.llm.piece_trie import PieceVocabulary, WordTrie, distinct_words
 from quarterline.llm.spans import NOT_SPACE, Block, text_blocks, word_spans
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-LONGEST_PIECE = 12
 # Labelled texts per language that the models learn from, those of the
 # smallest id hashes.
 TEXTS_PER_LANGUAGE = 300
 ROUNDS = 3
 SMOOTHING = 0.01
-# Longer words are summed in parts, which keeps probabilities in a double's range.
-WORD_PART_BYTES = 31
 UNKNOWN = "und"
 _ASCII_LETTERS = np.zeros(256, bool)
 _ASCII_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -37,48 +34,38 @@ _ASCII_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
 @dataclass
 class LanguageModels:
-    """``probability`` has a row per piece and a column per language.  It is
-    scaled by 8 for each byte of the piece, which cancels out between languages."""
+    """``log_probability`` has a row per piece and a column per language."""
 
     languages: list[str]
-    probability: np.ndarray
+    log_probability: np.ndarray
 
 
 @lru_cache(maxsize=1)
-def _pieces(tokenizer_dir: str) -> tuple[PieceVocabulary, np.ndarray]:
+def _vocabulary(tokenizer_dir: str) -> PieceVocabulary:
     pieces = read_pieces(tokenizer_dir, VOCABULARY)
-    return PieceVocabulary(pieces, LONGEST_PIECE), 8.0 ** np.minimum([*map(len, pieces)], LONGEST_PIECE)
+    return PieceVocabulary(pieces, max(map(len, pieces)))
 
 
-def _word_parts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    starts, ends, rows = word_spans(block, NOT_SPACE)
-    parts = -(-(ends - starts) // WORD_PART_BYTES)
-    first = np.concatenate(([0], np.cumsum(parts)))
-    nth = np.arange(first[-1]) - np.repeat(first[:-1], parts)
-    start = np.repeat(starts, parts) + nth * WORD_PART_BYTES
-    return start, np.minimum(start + WORD_PART_BYTES, np.repeat(ends, parts)), first[rows]
-
-
-def _expected_counts(texts: DataFrame, languages: list[str], probability: np.ndarray,
+def _expected_counts(texts: DataFrame, languages: list[str], log_probability: np.ndarray,
                      tokenizer_dir: str) -> np.ndarray:
     """One expectation step: each partition adds up its piece counts."""
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, _ = _pieces(tokenizer_dir)
-        total = np.zeros_like(probability)
+        vocabulary = _vocabulary(tokenizer_dir)
+        total = np.zeros_like(log_probability)
         for batch in batches:
             own = np.array([languages.index(v) for v in batch.column("lang").to_pylist()], np.int64)
             for block in text_blocks(batch.column("text")):
-                starts, ends, rows = _word_parts(block)
+                starts, ends, rows = word_spans(block, NOT_SPACE)
                 if len(starts):
                     data, bounds, word = distinct_words(block.data, starts, ends)
                     model = np.repeat(own[block.first:block.last], np.diff(rows))
                     counts = np.zeros((len(bounds) - 1, len(languages)))
                     np.add.at(counts, (word, model), 1)
-                    total += WordTrie(data, bounds, vocabulary).expected_pieces(probability, counts)
+                    total += WordTrie(data, bounds, vocabulary).expected_pieces(log_probability, counts)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["counts"])
 
     parts = texts.mapInArrow(expect, "counts binary").toLocalIterator()
-    return sum(np.frombuffer(r["counts"]) for r in parts).reshape(probability.shape)
+    return sum(np.frombuffer(r["counts"]) for r in parts).reshape(log_probability.shape)
 
 
 def fit_languages(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text",
@@ -92,12 +79,12 @@ def fit_languages(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", t
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
         .join(F.broadcast(chosen), "id").select("lang", "text").repartition(8).checkpoint()
     languages = sorted(r[0] for r in sample.select("lang").distinct().collect())
-    vocabulary, scale = _pieces(tokenizer_dir)
-    probability = np.full((vocabulary.size, len(languages)), 1 / vocabulary.size)
+    size = _vocabulary(tokenizer_dir).size
+    log_probability = np.full((size, len(languages)), -np.log(size))
     for _ in range(ROUNDS if languages else 0):
-        counts = _expected_counts(sample, languages, probability * scale[:, None], tokenizer_dir) + SMOOTHING
-        probability = counts / counts.sum(0)
-    return LanguageModels(languages, probability * scale[:, None])
+        counts = _expected_counts(sample, languages, log_probability, tokenizer_dir) + SMOOTHING
+        log_probability = np.log(counts / counts.sum(0))
+    return LanguageModels(languages, log_probability)
 
 
 def _has_letter(block: Block) -> np.ndarray:
@@ -121,17 +108,17 @@ def identify_language(docs: DataFrame, models: LanguageModels, tokenizer_dir: st
                            T.StructField("score", T.DoubleType())])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, _ = _pieces(tokenizer_dir)
+        vocabulary = _vocabulary(tokenizer_dir)
         names = pa.array([*models.languages, UNKNOWN], pa.string())
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                starts, ends, rows = _word_parts(block)
+                starts, ends, rows = word_spans(block, NOT_SPACE)
                 known = _has_letter(block) & bool(models.languages)
                 score, best = np.zeros(len(known)), np.full(len(known), len(models.languages))
                 if known.any():
                     data, bounds, word = distinct_words(block.data, starts, ends)
                     trie = WordTrie(data, bounds, vocabulary)
-                    each = np.log(trie.sums(models.probability)[trie.terminal])[word]
+                    each = trie.log_sums(models.log_probability)[trie.terminal][word]
                     total = np.concatenate((np.zeros((1, each.shape[1])), np.cumsum(each, 0)))
                     text = np.diff(total[rows], axis=0)
                     share = np.exp(text - text.max(1, keepdims=True))

@@ -100,28 +100,31 @@ class WordTrie:
             edges = slice(self._first[low], self._first[high])
             yield slice(low + 1, high + 1), edges, self._first[low:high] - self._first[low]
 
-    def sums(self, probability: np.ndarray) -> np.ndarray:
-        """For each node, the probability of its prefix over all segmentations;
-        ``probability`` has a row per piece and a column per model."""
-        total = np.ones((self.nodes, probability.shape[1]))
+    def log_sums(self, log_probability: np.ndarray) -> np.ndarray:
+        """For each node, the log probability of its prefix over all segmentations;
+        ``log_probability`` has a row per piece and a column per model."""
+        total = np.zeros((self.nodes, log_probability.shape[1]))
         for nodes, edges, first in self._by_depth():
-            part = total[self.parent[edges]] * probability[self.piece[edges]]
-            total[nodes] = np.add.reduceat(part, first, axis=0)
+            part = total[self.parent[edges]] + log_probability[self.piece[edges]]
+            top = np.maximum.reduceat(part, first, axis=0)
+            part -= np.repeat(top, np.diff(np.append(first, len(part))), axis=0)
+            total[nodes] = top + np.log(np.add.reduceat(np.exp(part), first, axis=0))
         return total
 
-    def expected_pieces(self, probability: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def expected_pieces(self, log_probability: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, in expectation over all segmentations
         of the words; ``counts`` has a row per word and a column per model."""
-        total = self.sums(probability)
-        later = np.zeros_like(total)
-        later[self.terminal] = counts / total[self.terminal]
-        flow = np.empty((len(self.child), probability.shape[1]))
+        total = self.log_sums(log_probability)
+        later = np.full_like(total, -np.inf)
+        with np.errstate(divide="ignore"):
+            later[self.terminal] = np.log(counts) - total[self.terminal]
+        flow = np.empty((len(self.child), log_probability.shape[1]))
         for _, edges, _ in reversed(list(self._by_depth())):
-            flow[edges] = probability[self.piece[edges]] * later[self.child[edges]]
+            flow[edges] = log_probability[self.piece[edges]] + later[self.child[edges]]
             for model in range(flow.shape[1]):
-                np.add.at(later[:, model], self.parent[edges], flow[edges, model])
-        flow *= total[self.parent]
-        return np.stack([np.bincount(self.piece, column, len(probability)) for column in flow.T], 1)
+                np.logaddexp.at(later[:, model], self.parent[edges], flow[edges, model])
+        used = np.exp(flow + total[self.parent])
+        return np.stack([np.bincount(self.piece, column, len(log_probability)) for column in used.T], 1)
 
     def best_counts(self, score: np.ndarray) -> np.ndarray:
         """For each word, the number of pieces in its best segmentation, the

@@ -73,3 +73,32 @@ def test_language_model_counts_and_probabilities(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
     assert interpolated_lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
     assert all(r["score"] <= 0 for r in interpolated_lm.score_texts(docs, F.lit(False)).collect())
+
+
+def test_words_are_summed_over_every_segmentation():
+    """Short words against full enumeration, and one long word without underflow."""
+    import numpy as np
+    from quarterline.llm import piece_trie
+    pieces = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba", b" abab", b"bababababababab"]
+    vocabulary = piece_trie.PieceVocabulary(pieces, max(map(len, pieces)))
+    log_p = np.log(np.random.default_rng(5).dirichlet(np.ones(len(pieces)), 2).T)
+    words = [b" a", b" abab", b" babababababababa", b" " + b"ab" * 3_000]
+    bounds = np.cumsum([0, *map(len, words)])
+    trie = piece_trie.WordTrie(np.frombuffer(b"".join(words), np.uint8), bounds, vocabulary)
+    got = trie.log_sums(log_p)[trie.terminal]
+
+    def ways(rest):
+        if not rest:
+            return [[]]
+        return [[k, *more] for k, piece in enumerate(pieces) if rest.startswith(piece) for more in ways(rest[len(piece):])]
+
+    used = np.zeros((len(pieces), 2))
+    for word, found in zip(words[:3], got):
+        for model in range(2):
+            weights = [np.exp(log_p[way, model].sum()) for way in ways(word)]
+            assert abs(np.log(sum(weights)) - found[model]) < 1e-9
+            for way, weight in zip(ways(word), weights):
+                np.add.at(used[:, model], way, weight / sum(weights))
+    assert np.isfinite(got).all()
+    short = piece_trie.WordTrie(np.frombuffer(b"".join(words[:3]), np.uint8), bounds[:4], vocabulary)
+    assert np.allclose(short.expected_pieces(log_p, np.ones((3, 2))), used)
