@@ -330,7 +330,7 @@ def fit_svm(train: DataFrame, width: int, n_train: int, c: float = 1.0,
     """Gaussian-kernel SVM with gamma = 1/d and penalty C, on random Fourier
     features with one linear SVM per class against the rest."""
     from pyspark.ml.classification import LinearSVC, OneVsRest
-    svc = LinearSVC(regParam=1.0 / (c * max(1, n_train)), maxIter=100, standardization=False,
+    svc = LinearSVC(regParam=1.0 / (c * max(1, n_train)), maxIter=100, tol=1e-3, standardization=False,
                     featuresCol="vec", labelCol="label", fitIntercept=True)
     # The per-class fits are independent, so they run side by side.
     return fit_classifier(OneVsRest(classifier=svc, parallelism=len(RETURN_CLASSES)), train,
