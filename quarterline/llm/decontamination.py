@@ -6,8 +6,10 @@ where a benchmark passage occurs word for word.  Neighbouring finds on the same
 alignment join into the longest verbatim match.
 
 A match consists only of word pairs that the benchmark has, so a shard's suffix
-array leaves out the words between such runs.  That loses no match and keeps
-the array small.
+array leaves out the words between such runs.  And only passages whose first four
+words stand together somewhere in the shard are searched for.  Neither loses a match,
+and a shard's work depends on what it shares with the benchmark, not on the
+benchmark's size.
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarterline.llm.spans import WORD_BYTES, Block, SpanHasher, ranges, text_blocks, word_spans
+from quarterline.llm.word_windows import wider
 
 WINDOW_WORDS = 13
 # A document is contaminated when at least this share of its words is matched.
 CONTAMINATED_SHARE = 0.05
 # Benchmark text searched in one pass; a larger benchmark takes more passes.
 PASS_BYTES = 16 << 20
+# Passages compared at once in a binary search.
+SEARCHED_AT_ONCE = 1 << 16
 
 
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -47,18 +52,48 @@ def _known(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
 
 
+def _lead_words(length: int) -> int:
+    """How many first words tell passages of this length apart."""
+    return 4 if length >= 4 else min(length, 2)
+
+
+def _leads(words: np.ndarray, count: int) -> np.ndarray:
+    """A code of the ``count`` words (1, 2 or 4) that start at each place."""
+    for span in (1, 2):
+        if count > span:
+            words = wider(words, span)
+    return words
+
+
+@dataclass
+class Passages:
+    """All benchmark passages of one length: where they start, in the order of the
+    codes of their first words."""
+
+    length: int
+    leads: np.ndarray
+    first: np.ndarray
+
+    def starting_like(self, leads: np.ndarray) -> np.ndarray:
+        """Starts of the passages whose first words have one of the sorted ``leads``."""
+        new = np.append(True, leads[1:] != leads[:-1])[:len(leads)]
+        low = np.searchsorted(self.leads, leads[new])
+        return self.first[ranges(low, np.searchsorted(self.leads, leads[new], "right") - low)].astype(np.int64)
+
+
 @dataclass
 class BenchmarkIndex:
-    """The benchmark's passages: every run of ``window`` words of an item, or
-    the whole item where it is shorter.  ``windows`` has, for each passage
-    length, the passages as word numbers, their item and their place in it."""
+    """The benchmark's words, one item after another, as numbers in the sorted
+    ``vocabulary``.  Item i has words ``rows[i]`` to ``rows[i + 1]``.  A passage is a
+    run of ``window`` words of an item, or the whole item where it is shorter."""
 
     items: pa.Array
+    rows: np.ndarray
+    words: np.ndarray
     vocabulary: np.ndarray
     pairs: np.ndarray
     single: np.ndarray
-    shortest: int
-    windows: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    passages: list[Passages]
 
 
 def benchmark_index(items: pa.Array, texts: pa.Array, window: int) -> BenchmarkIndex:
@@ -68,16 +103,16 @@ def benchmark_index(items: pa.Array, texts: pa.Array, window: int) -> BenchmarkI
     size = np.diff(rows)
     inner = np.ones(max(len(words) - 1, 0), bool)
     inner[rows[(rows > 0) & (rows < len(words))] - 1] = False  # not from one item to the next
-    windows = []
+    passages = []
     for length in np.unique(np.minimum(size[size > 0], window)).tolist():
         own = np.flatnonzero((size >= length) if length == window else (size == length))
-        count = size[own] - length + 1
-        at = ranges(rows[own], count)
-        windows.append((numbers[at[:, None] + np.arange(length)], np.repeat(own, count),
-                        at - np.repeat(rows[own], count)))
-    return BenchmarkIndex(items, vocabulary, np.unique(_pairs(words)[inner]) if len(words) else words,
-                          np.unique(words[rows[:-1][size == 1]]),
-                          int(min((w[0].shape[1] for w in windows), default=0)), windows)
+        first = ranges(rows[own], size[own] - length + 1)
+        leads = _leads(words, _lead_words(length))[first]
+        order = np.argsort(leads)
+        passages.append(Passages(length, leads[order], first[order].astype(np.int32)))
+    return BenchmarkIndex(items, rows, numbers.astype(np.int32), vocabulary,
+                          np.unique(_pairs(words)[inner]) if len(words) else words,
+                          np.unique(words[rows[:-1][size == 1]]), passages)
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -91,29 +126,32 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(rank, kind="stable")
 
 
-def find_passages(text: np.ndarray, order: np.ndarray, passages: np.ndarray
+def find_passages(text: np.ndarray, order: np.ndarray, words: np.ndarray, first: np.ndarray, length: int
                   ) -> tuple[np.ndarray, np.ndarray]:
-    """Binary-search every passage; its range in the suffix array ``order``."""
-    n, length = passages.shape
+    """Binary-search the ``length`` benchmark words from each place in ``first`` on;
+    their range in the suffix array ``order``."""
     padded = np.concatenate((text, np.full(length, -1, text.dtype)))
-    found = []
-    for after in (False, True):
-        low, high = np.zeros(n, np.int64), np.full(n, len(order))
-        while (open_ := np.flatnonzero(low < high)).size:
-            middle = (low[open_] + high[open_]) // 2
-            gap = padded[order[middle][:, None] + np.arange(length)] - passages[open_]
-            first = gap[np.arange(len(gap)), (gap != 0).argmax(1)]
-            right = first <= 0 if after else first < 0
-            low[open_[right]] = middle[right] + 1
-            high[open_[~right]] = middle[~right]
-        found.append(low)
+    found = np.zeros((2, len(first)), np.int64)
+    for at in range(0, len(first), SEARCHED_AT_ONCE):
+        passages = words[first[at:at + SEARCHED_AT_ONCE, None] + np.arange(length)]
+        for side in (0, 1):
+            low, high = np.zeros(len(passages), np.int64), np.full(len(passages), len(order))
+            while (open_ := np.flatnonzero(low < high)).size:
+                middle = (low[open_] + high[open_]) // 2
+                gap = padded[order[middle][:, None] + np.arange(length)] - passages[open_]
+                differ = gap[np.arange(len(gap)), (gap != 0).argmax(1)]
+                right = differ < side
+                low[open_[right]] = middle[right] + 1
+                high[open_[~right]] = middle[~right]
+            found[side, at:at + len(passages)] = low
     return found[0], found[1]
 
 
 def verbatim_matches(words: np.ndarray, rows: np.ndarray, index: BenchmarkIndex) -> np.ndarray:
     """Longest verbatim matches in a shard: columns item, first word, words."""
     none = np.empty((0, 3), np.int64)
-    if not index.windows or len(words) < index.shortest:
+    shortest = min((p.length for p in index.passages), default=0)
+    if not shortest or len(words) < shortest:
         return none
     keep = _known(words, index.single)
     pair = _known(_pairs(words), index.pairs)
@@ -124,7 +162,7 @@ def verbatim_matches(words: np.ndarray, rows: np.ndarray, index: BenchmarkIndex)
     edge[rows] = True
     starts = np.flatnonzero(keep & (np.append(True, ~keep[:-1]) | edge[:-1]))
     ends = np.flatnonzero(keep & (np.append(~keep[1:], True) | edge[1:])) + 1
-    long_enough = ends - starts >= index.shortest
+    long_enough = ends - starts >= shortest
     starts, size = starts[long_enough], (ends - starts)[long_enough]
     if not len(starts):
         return none
@@ -132,27 +170,31 @@ def verbatim_matches(words: np.ndarray, rows: np.ndarray, index: BenchmarkIndex)
     place = ranges(starts, size + 1)
     last = np.cumsum(size + 1) - 1
     place[last] = 0
-    text = np.searchsorted(index.vocabulary, words[place])
+    shared = words[place]
+    text = np.searchsorted(index.vocabulary, shared)
     text[last] = -1
     place[last] = -1
-    order = suffix_array(text, max(w[0].shape[1] for w in index.windows))
+    order = suffix_array(text, max(p.length for p in index.passages))
+    leads = {n: np.sort(_leads(shared, n)) for n in {_lead_words(p.length) for p in index.passages}}
     matches = []
-    for passages, item, start in index.windows:
-        low, high = find_passages(text, order, passages)
+    for passages in index.passages:
+        first = passages.starting_like(leads[_lead_words(passages.length)])
+        low, high = find_passages(text, order, index.words, first, passages.length)
         count = high - low
-        which = np.repeat(np.arange(len(count)), count)
+        start = np.repeat(first, count)
+        item = np.searchsorted(index.rows, start, "right") - 1
         word = place[order[ranges(low, count)]]
-        line = word - start[which]
-        sort = np.lexsort((word, line, item[which]))
-        word, line, own = word[sort], line[sort], item[which][sort]
+        line = word - start
+        sort = np.lexsort((word, line, item))
+        word, line, own = word[sort], line[sort], item[sort]
         new = np.ones(len(word), bool)
         new[1:] = (own[1:] != own[:-1]) | (line[1:] != line[:-1]) | (word[1:] != word[:-1] + 1)
         # A match never runs on into the next text.
         text_of = np.searchsorted(rows, word, "right")
         new[1:] |= text_of[1:] != text_of[:-1]
-        first = np.flatnonzero(new)
-        matches.append(np.stack((own[first], word[first], np.diff(np.append(first, len(word)))
-                                 + passages.shape[1] - 1), 1))
+        begin = np.flatnonzero(new)
+        matches.append(np.stack((own[begin], word[begin], np.diff(np.append(begin, len(word)))
+                                 + passages.length - 1), 1))
     return np.concatenate(matches)
 
 

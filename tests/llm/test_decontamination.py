@@ -1,3 +1,4 @@
+import random
 import re
 
 from quarterline.llm import decontamination
@@ -48,3 +49,21 @@ def test_dropping_follows_the_share(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3]
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 3
     assert decontamination.drop_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_overlapping_passages_of_few_words(spark):
+    rng = random.Random(8)
+    items = [(k, " ".join(rng.choice("abc") for _ in range(rng.randrange(1, 12)))) for k in range(30)]
+    docs = [(k, " ".join(rng.choice("abcd") for _ in range(rng.randrange(60)))) for k in range(60)]
+    found = decontamination.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string"), window=6)
+    for row in found.collect():
+        words, hit, ids = docs[row["doc_id"]][1].split(), set(), set()
+        for item, text in items:
+            passage = text.split()
+            size = min(6, len(passage))
+            for k in range(len(words) - size + 1):
+                if any(words[k:k + size] == passage[j:j + size] for j in range(len(passage) - size + 1)):
+                    hit |= set(range(k, k + size))
+                    ids.add(item)
+        assert (row["n_hit"], set(row["item_ids"])) == (len(hit), ids)
