@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import pytest
 import xxhash
 
 from quarterline.llm import exact_dedup, simhash
@@ -18,9 +19,11 @@ def odd_docs():
     return [(k, t, "own", None) for k, t in enumerate(texts)]
 
 
-def test_exact_copies_match_plain_grouping(spark):
+@pytest.mark.parametrize("rows_per_filter", [1 << 20, 15])
+def test_exact_copies_match_plain_grouping(spark, rows_per_filter):
     docs = odd_docs()
-    got = {r["doc_id"]: r for r in exact_dedup.mark_exact_duplicates(spark.createDataFrame(docs, SCHEMA)).collect()}
+    marks = exact_dedup.mark_exact_duplicates(spark.createDataFrame(docs, SCHEMA), rows_per_filter=rows_per_filter)
+    got = {r["doc_id"]: r for r in marks.collect()}
     groups = {}
     for k, text, *_ in docs:
         groups.setdefault(lowered(text), []).append(k)
@@ -31,9 +34,20 @@ def test_exact_copies_match_plain_grouping(spark):
             assert got[k]["text_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_dropping_keeps_one_whole_row_per_text(spark):
+def test_unique_rows_are_seldom_taken_for_repeats(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('text ', if(id < 400, id % 200, id)) as text")
+    for rows_per_filter in (1 << 20, 6000):
+        flagged, total = exact_dedup.flagged_digests(docs, "doc_id", "text", rows_per_filter)
+        found = {r["id"] for r in flagged.where("possible").collect()}
+        assert total == flagged.count() == 20_000
+        assert found >= set(range(400)) and len(found) < 400 + 0.03 * total
+
+
+@pytest.mark.parametrize("broadcast_texts", [1 << 20, 1])
+def test_dropping_keeps_one_whole_row_per_text(spark, broadcast_texts):
     docs = odd_docs() + [(50, "copied text", "own", None), (None, "no id", "own", 1), (None, "no id", "own", 1)]
-    kept = exact_dedup.drop_exact_duplicates(spark.createDataFrame(docs, SCHEMA))
+    docs += [(51, "said twice", "own", 2)] * 2 + [(3, "said twice", "own", 2)]
+    kept = exact_dedup.drop_exact_duplicates(spark.createDataFrame(docs, SCHEMA), broadcast_texts=broadcast_texts)
     assert kept.columns == ["doc_id", "text", "digest", "n_words"]
     rows = kept.collect()
     assert sorted(lowered(r["text"]) for r in rows) == sorted({lowered(t) for _, t, *_ in docs})
