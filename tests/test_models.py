@@ -287,3 +287,19 @@ def test_copies_grow_with_the_rows(spark, monkeypatch):
         q = ref.select(F.col("r_id").alias("q_id"), F.col("r_fold").alias("q_fold"), "features")
         neighbours.nearest(q, ref, 5, block_rows=50).count()
     assert sent[1] < 5 * sent[0]
+
+
+def test_search_over_cells_that_fill_blocks_unevenly(spark):
+    """With small blocks, some get rows of one side only."""
+    rng = np.random.default_rng(8)
+    rows = [(i, f"k{i:02d}", "positive", list(map(float, rng.uniform(0, 1, 2))), i % 5) for i in range(90)]
+    ref = spark.createDataFrame(rows, "r_id long, r_key string, r_label string, features array<double>, r_fold int")
+    q = ref.select(F.col("r_id").alias("q_id"), F.col("r_fold").alias("q_fold"), "features")
+    got = {}
+    for r in neighbours.nearest(q, ref, 4, block_rows=2).collect():
+        got.setdefault(r["q_id"], []).append((r["distance"], r["r_id"]))
+    for i, _, _, x, fold in rows:
+        want = sorted((math.dist(x, r[3]), r[0]) for r in rows if r[4] != fold)[:4]
+        found = sorted(got[i])
+        assert [n for _, n in found] == [n for _, n in want]
+        assert [d for d, _ in found] == pytest.approx([d for d, _ in want])
