@@ -41,6 +41,7 @@ QUOTE_SCHEMA = ("ticker string, date date, open double, high double, low double,
 STORED_SCHEMA = ("date date, open double, high double, low double, close double, volume bigint, "
                  "ticker string, batch_id bigint, quarter date")
 HISTORY_BATCH = -1
+BATCH_BYTES = 256 << 20
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -61,6 +62,13 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def batch_limit(files: int | None) -> dict[str, str]:
+    """Reader options that let a batch take up to ``files`` files, or without a
+    number ``BATCH_BYTES`` of them.  Every batch has fixed costs, so a backlog of
+    small files should not need a batch for each."""
+    return {"maxBytesPerTrigger": str(BATCH_BYTES)} if files is None else {"maxFilesPerTrigger": str(files)}
+
+
 class PriceStream:
     """Folders of one continuously refreshed price table and its derived
     tables, all under ``root``."""
@@ -158,10 +166,10 @@ class PriceStream:
 
     # ------------------------------------------------------------ running
 
-    def run(self, quotes_path: str, files_per_batch: int = 1) -> None:
+    def run(self, quotes_path: str, files_per_batch: int | None = None) -> None:
         """Process every quote file available now, then stop."""
         stream = (self.spark.readStream.schema(QUOTE_SCHEMA)
-                  .option("maxFilesPerTrigger", files_per_batch)
+                  .options(**batch_limit(files_per_batch))
                   .parquet(stream_path(self.spark, quotes_path)))
         query = (stream.writeStream.foreachBatch(lambda df, i: self.apply(df, i))
                  .option("checkpointLocation", self.checkpoint)

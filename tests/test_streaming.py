@@ -66,3 +66,15 @@ def test_restart_and_replay_lose_and_repeat_nothing(spark, sf001, tmp_path, expe
     restarted.run(f"{landing}/*/*.parquet")
     for name in ("prices", *DERIVED):
         assert _rows(restarted.table(name)) == expected[name], name
+
+
+def test_many_small_files_share_a_batch(spark, sf0001, tmp_path):
+    t = jobs._tables(spark, sf0001)
+    _feed(spark, sf0001, str(tmp_path / "landing"), 4, [1, 2, 3, 4])
+    stream = PriceStream(spark, str(tmp_path / "tables"))
+    stream.start(P.clean_prices(t.prices))
+    applied, apply = [], stream.apply
+    stream.apply = lambda df, i: applied.append(i) or apply(df, i)
+    stream.run(f"{tmp_path}/landing/*/*.parquet")
+    assert applied == [0]
+    assert sorted(map(repr, stream.table("prices").collect())) == sorted(map(repr, jobs.refreshed_prices(t).collect()))
