@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quarterline.plans import filings as FL
 from quarterline.sources.store import TableStore
-from quarterline.streaming.prices import stream_path
+from quarterline.streaming.prices import batch_limit, stream_path
 
 SUBMISSION_ROWS = ("adsh string, archive string, cik string, name string, countryinc string, "
                    "form string, filed string, period string, fy string")
@@ -153,11 +153,11 @@ class FilingStream:
         merged.unionByName(self._joined(others("submissions", self.submissions_schema, facts), facts, number)) \
             .write.parquet(f"{self.root}/merged/folder={batch['folder']}")
 
-    def run(self, filings_path: str, facts_path: str, files_per_batch: int = 1) -> None:
+    def run(self, filings_path: str, facts_path: str, files_per_batch: int | None = None) -> None:
         """Process every file available now, then stop.  Each batch takes up to
-        ``files_per_batch`` files of either table."""
+        ``files_per_batch`` files of either table, or else a bounded size."""
         filings, facts = (
-            self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            self.spark.readStream.schema(schema).options(**batch_limit(files_per_batch))
             .parquet(stream_path(self.spark, path))
             for schema, path in ((SUBMISSION_ROWS, filings_path), (FACT_ROWS, facts_path)))
         query = (self._tagged(filings, facts).writeStream

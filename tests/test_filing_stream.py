@@ -89,3 +89,13 @@ def test_repeated_rows_that_close_an_archive_early(spark, sf0001, tmp_path):
         arrived = arrived.unionByName(df)
     expected = _rows(FL.build_filings(filings, arrived))
     assert _rows(stream.table()) == expected and any(moved in row for row in expected)
+
+
+def test_many_small_files_share_a_batch(spark, sf0001, tmp_path):
+    t = jobs._tables(spark, sf0001)
+    for name in ("filings", "facts"):
+        getattr(t, name).repartition(3).write.parquet(f"{tmp_path}/{name}")
+    stream = FilingStream(spark, str(tmp_path / "tables"), t.deliveries)
+    stream.run(f"{tmp_path}/filings", f"{tmp_path}/facts")
+    assert len(stream.batches()) == 1
+    assert _rows(stream.table()) == _rows(FL.build_filings(t.filings, t.facts))
