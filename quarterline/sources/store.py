@@ -58,15 +58,15 @@ class TableStore:
         """Write ``df`` in one folder for each value of ``column``.
 
         With ``touched``, only the rows of these quarters are replaced, by nothing
-        where ``df`` has none; with ``append``, rows are added; else ``df`` is the
-        whole table.
+        where ``df`` has none; with ``append``, rows are added to all other quarters;
+        else ``df`` is the whole table.
         """
         version, path = self._new_version(name)
         df.write.mode("errorifexists").partitionBy(column).parquet(path)
         written = self.spark.read.schema(df.schema).parquet(path).select(column).distinct().collect()
         before = (self.latest(name) or {}).get("quarters") or {} if append or touched is not None else {}
-        quarters = {q: list(folders) for q, folders in before.items()
-                    if append or q not in {str(t) for t in touched}}
+        replaced = {str(t) for t in touched or ()}
+        quarters = {q: list(folders) for q, folders in before.items() if q not in replaced}
         for (value,) in written:
             folder = NULL_FOLDER if value is None else str(value)
             quarters.setdefault(folder, []).append(f"{path}/{column}={folder}")

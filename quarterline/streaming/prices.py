@@ -16,8 +16,8 @@ through ``foreachBatch``:
    :class:`quarterline.sources.TableStore`): quarter-end prices for the touched
    quarters and the ones before them (whose next-quarter price may change),
    betas for the touched quarters (each quarter's beta uses only its own
-   days).  A batch bringing the first close of a ticker adds that ticker to
-   every quarter, so it rebuilds all betas.
+   days).  A batch bringing the first close of a ticker also adds that ticker,
+   without a beta, to all other quarters.
 
 The result depends only on the set of quotes, never on their order, batch
 boundaries or lateness.  Progress lives in the query's checkpoint folder, so a
@@ -153,16 +153,23 @@ class PriceStream:
 
     def _revise_betas(self, added: DataFrame, touched: list[dt.date]) -> None:
         tickers = self.store.read("tickers")
-        first_close = added.where(F.col("close").isNotNull()).select("ticker") \
-            .join(tickers.where(F.col("close").isNotNull()), "ticker", "left_anti")
-        if first_close.isEmpty():
-            prices = self.stored_prices().where(F.col("quarter").isin(*touched))
-            self.store.write_quarters("beta_table", R.beta_table(prices, self.market, tickers=tickers),
-                                      "period", touched)
-        else:
-            self.store.write_quarters("beta_table", R.beta_table(self.prices(), self.market), "period")
-            # Only now: a replay after a stop must find the first close again.
-            self.store.write("tickers", P.known_tickers(self.prices()))
+        closes = P.known_tickers(added).where(F.col("close").isNotNull())
+        first = closes.join(tickers.where(F.col("close").isNotNull()), "ticker", "left_anti").checkpoint()
+        known = P.known_tickers(tickers.unionByName(first)) if not first.isEmpty() else tickers
+        prices = self.stored_prices().where(F.col("quarter").isin(*touched))
+        betas = R.beta_table(prices, self.market, tickers=known)
+        if known is tickers:
+            self.store.write_quarters("beta_table", betas, "period", touched)
+            return
+        # A ticker has no close, and so no beta, in the quarters before its first one.
+        # A replayed batch finds the rows that it added for them already there.
+        others = self.store.read("beta_table").where(~F.col("period").isin(*touched))
+        quarters = others.select("period", "next_period").distinct()
+        empty = quarters.crossJoin(first.select("ticker")).join(others, ["period", "ticker"], "left_anti") \
+            .select("period", "ticker", F.lit(None).cast("double").alias("beta"), "next_period")
+        self.store.write_quarters("beta_table", betas.unionByName(empty), "period", touched, append=True)
+        # Only now: a replay after a stop must find the first close again.
+        self.store.write("tickers", known)
 
     # ------------------------------------------------------------ running
 

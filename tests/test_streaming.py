@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -68,6 +70,36 @@ def test_restart_and_replay_lose_and_repeat_nothing(spark, sf001, tmp_path, expe
         assert _rows(restarted.table(name)) == expected[name], name
 
 
+def test_first_close_adds_the_ticker_to_every_quarter(spark, tmp_path):
+    """NEW is in the history without a close and gets its first one from a quote;
+    the batch is then repeated as after a stop, before its tickers were stored."""
+    def day(d, ticker, close):
+        return (dt.date.fromisoformat(d), close, close, close, close, 1, ticker)
+    days = ["2018-03-01", "2018-03-02", "2018-03-05", "2018-06-01", "2018-06-04", "2018-06-05"]
+    history = spark.createDataFrame(
+        [day(d, "OLD", 10.0 + i * i) for i, d in enumerate(days)] + [day("2018-06-05", "NEW", None)],
+        "date date, open double, high double, low double, close double, volume bigint, ticker string")
+    later = ["2018-07-02", "2018-07-03", "2018-07-05"]
+    quotes = history.limit(0).unionByName(spark.createDataFrame(
+        [day(d, t, 20.0 + i * i) for i, d in enumerate(later) for t in ("OLD", "NEW")], history.schema))
+    market = spark.createDataFrame([(dt.date.fromisoformat(d), 100.0 + i % 3) for i, d in enumerate(days + later)],
+                                   "date date, close double")
+    read = []
+    stream = PriceStream(spark, str(tmp_path), derive=("beta_table",))
+    stream.start(history, market=market)
+    prices = stream.prices
+    stream.prices = lambda: read.append(1) or prices()
+    write = stream.store.write
+    stream.store.write = lambda *args: None
+    stream.apply(quotes, 0)
+    stream.store.write = write
+    stream.apply(quotes, 0)
+    assert not read, "the whole price table was read again"
+    want = R.beta_table(history.unionByName(quotes), market)
+    assert sorted(map(repr, stream.table("beta_table").collect())) == sorted(map(repr, want.collect()))
+    assert stream.table("beta_table").where("ticker = 'NEW'").count() == 3
+
+
 def test_many_small_files_share_a_batch(spark, sf0001, tmp_path):
     t = jobs._tables(spark, sf0001)
     _feed(spark, sf0001, str(tmp_path / "landing"), 4, [1, 2, 3, 4])
