@@ -43,7 +43,7 @@ log = logging.getLogger("quarterline.models")
 SEED = 1205
 TEST_SHARE = 0.25
 MAX_TREE_DEPTH = 30  # the deepest that Spark ML grows
-TRAIN_PARTITION_ROWS = 100_000
+TRAIN_PARTITION_ROWS = 10_000  # 40 MB of kernel features
 LABEL = "return_type"
 GRID_K = tuple(range(5, 50))
 GRID_WEIGHTS = ("uniform", "distance")

@@ -303,3 +303,14 @@ def test_search_over_cells_that_fill_blocks_unevenly(spark):
         found = sorted(got[i])
         assert [n for _, n in found] == [n for _, n in want]
         assert [d for d, _ in found] == pytest.approx([d for d, _ in want])
+
+
+def test_training_rows_are_dealt_to_many_tasks(spark, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+    parts = []
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()))
+    train = spark.range(45_000).select(
+        F.col("id").alias("row_id"), F.lit("a").alias("adsh"), F.array(F.rand(1)).alias("features"),
+        F.when(F.col("id") % 2 == 0, "positive").otherwise("negative").alias("return_type"))
+    M.fit_classifier(LogisticRegression(), train)
+    assert parts == [5]
