@@ -242,6 +242,15 @@ def test_forest_does_not_depend_on_partitions(matrix):
     assert labels(matrix.train()) == labels(matrix.train().repartition(7, "adsh"))
 
 
+def test_forest_is_not_sent_to_every_task(matrix):
+    """Rows keep their places in the trees, and the forest is the same as without."""
+    def labels(classifier):
+        found = M.fit_classifier(classifier, matrix.train()).predict(matrix.test())
+        return {r.row_id: r.predicted_label for r in found.collect()}
+    assert M.forest_classifier().getCacheNodeIds()
+    assert labels(M.forest_classifier()) == labels(M.forest_classifier().setCacheNodeIds(False))
+
+
 def _clustered(spark, per_cluster, clusters=12, seed=5):
     """Rows around far-apart centres; one centre holds a third of them as copies."""
     rng = np.random.default_rng(seed)
