@@ -323,3 +323,13 @@ def test_training_rows_are_dealt_to_many_tasks(spark, monkeypatch):
         F.when(F.col("id") % 2 == 0, "positive").otherwise("negative").alias("return_type"))
     M.fit_classifier(LogisticRegression(), train)
     assert parts == [5]
+
+
+def test_blocks_meet_across_many_partitions(spark):
+    """Without merging small partitions, both sides of a block still land in the same one."""
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        test_search_over_cells_that_fill_blocks_unevenly(spark)
+    finally:
+        spark.conf.set(merging, "true")
