@@ -325,11 +325,30 @@ def test_training_rows_are_dealt_to_many_tasks(spark, monkeypatch):
     assert parts == [5]
 
 
-def test_blocks_meet_across_many_partitions(spark):
-    """Without merging small partitions, both sides of a block still land in the same one."""
+@pytest.fixture
+def unmerged(spark):
+    """Small shuffle partitions stay apart, as those of a large job do."""
     merging = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(merging, "false")
-    try:
-        test_search_over_cells_that_fill_blocks_unevenly(spark)
-    finally:
-        spark.conf.set(merging, "true")
+    yield
+    spark.conf.set(merging, "true")
+
+
+def test_blocks_meet_across_many_partitions(spark, unmerged):
+    test_search_over_cells_that_fill_blocks_unevenly(spark)
+
+
+def test_classifier_finds_neighbours_among_several_blocks(spark, unmerged):
+    """More training rows than a block holds; a row's class depends on its place alone."""
+    from pyspark.ml.functions import array_to_vector
+    rng = np.random.default_rng(4)
+    points = rng.uniform(0, 20, neighbours.BLOCK_ROWS * 2)
+    rows = spark.createDataFrame([(i, f"k{i}", float(int(x) % 3), [float(x)]) for i, x in enumerate(points)],
+                                 "row_id long, adsh string, label double, features array<double>") \
+        .withColumn("features", array_to_vector("features"))
+    model = NearestNeighbours(k=1).fit(rows.where("row_id % 10 > 0"))
+    found = model.transform(rows.where("row_id % 10 = 0")).collect()
+    train = [i for i in range(len(points)) if i % 10]
+    for r in found:
+        nearest = min(train, key=lambda i: abs(points[i] - points[r.row_id]))
+        assert r.prediction == int(points[nearest]) % 3
